@@ -282,3 +282,107 @@ def within_distance_flag(
         .withColumn(out, F.lit(0))
     )
     return flagged.unionByName(unflagged)
+
+
+def _extent_span(*frames: tuple[DataFrame, str, str]) -> float | None:
+    spans = []
+    for df, x, y in frames:
+        r = df.agg(F.min(x).alias("a"), F.max(x).alias("b"), F.min(y).alias("c"), F.max(y).alias("d")).first()
+        if r is None or r["a"] is None:
+            return None
+        spans.append((r["a"], r["b"], r["c"], r["d"]))
+    lo_x = min(s[0] for s in spans)
+    hi_x = max(s[1] for s in spans)
+    lo_y = min(s[2] for s in spans)
+    hi_y = max(s[3] for s in spans)
+    return max(hi_x - lo_x, hi_y - lo_y)
+
+
+def kth_nearest_distance(
+    points: DataFrame,
+    key: str,
+    x: str,
+    y: str,
+    others: DataFrame,
+    ox: str,
+    oy: str,
+    k: int = 1,
+    start_cell: float | None = None,
+    store=None,
+    out: str = "distance",
+) -> DataFrame:
+    """Exact distance from each point to its k-th nearest ``others`` point.
+
+    Coincident ``others`` points are merged into one location with a count,
+    so a pile of identical points costs one candidate. The search runs on
+    grids of doubling cell size: at cell size s the 3 x 3 block around a
+    point holds every location within s, so a k-th distance <= s is final.
+    Unresolved points move to the next, coarser grid; once s spans the whole
+    extent the block holds everything and the rest resolve. Each level's
+    results are written to ``store`` (when given) to cut the lineage.
+
+    Returns ``key`` and ``out`` for every input point (null when fewer than k
+    others exist or the point has a null coordinate).
+    """
+    pts = points.select(F.col(key).alias("_key"), F.col(x).alias("_x"), F.col(y).alias("_y"))
+    valid = pts.filter(F.col("_x").isNotNull() & F.col("_y").isNotNull())
+    locs = (
+        others.select(F.col(ox).alias("_ox"), F.col(oy).alias("_oy"))
+        .filter(F.col("_ox").isNotNull() & F.col("_oy").isNotNull())
+        .groupBy("_ox", "_oy")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    if store is not None:
+        locs = store.write(locs, f"knn_locations_{out}")
+        valid = store.write(valid, f"knn_points_{out}")
+    span = _extent_span((valid, "_x", "_y"), (locs, "_ox", "_oy"))
+    results: list[DataFrame] = []
+    if span is not None:
+        total = locs.agg(F.sum("_n")).first()[0] or 0
+        if total >= k:
+            cell = start_cell or max(span / 1024.0, 1e-9)
+            pending = valid
+            level = 0
+            while True:
+                last = cell >= span
+                cx = F.floor(F.col("_ox") / cell)
+                cy = F.floor(F.col("_oy") / cell)
+                grid = locs.select("_ox", "_oy", "_n", cx.alias("_cx"), cy.alias("_cy"))
+                probe = pending.select(
+                    "_key", "_x", "_y",
+                    F.explode(neighbours(F.floor(F.col("_x") / cell), F.floor(F.col("_y") / cell))).alias("_c"),
+                ).select("_key", "_x", "_y", F.col("_c.cx").alias("_cx"), F.col("_c.cy").alias("_cy"))
+                pairs = probe.join(grid, ["_cx", "_cy"], "inner").select(
+                    "_key", "_n",
+                    F.sqrt((F.col("_x") - F.col("_ox")) ** 2 + (F.col("_y") - F.col("_oy")) ** 2).alias("_d"),
+                )
+                if k == 1:
+                    per = pairs.groupBy("_key").agg(F.min("_d").alias("_d"))
+                else:
+                    per = pairs.groupBy("_key").agg(F.array_sort(F.collect_list(F.struct("_d", "_n"))).alias("_c"))
+                    acc = F.aggregate(
+                        "_c",
+                        F.struct(F.lit(0).cast("long").alias("s"), F.lit(None).cast("double").alias("d")),
+                        lambda a, e: F.struct(
+                            (a["s"] + e["_n"]).alias("s"),
+                            F.when(a["d"].isNull() & (a["s"] + e["_n"] >= k), e["_d"]).otherwise(a["d"]).alias("d"),
+                        ),
+                    )
+                    per = per.select("_key", acc["d"].alias("_d"))
+                done = per.filter(F.col("_d").isNotNull() & ((F.col("_d") <= F.lit(cell)) | F.lit(last)))
+                if store is not None:
+                    done = store.write(done, f"knn_{out}_level{level}")
+                results.append(done)
+                if last:
+                    break
+                pending = pending.join(done.select("_key"), "_key", "left_anti")
+                if store is not None:
+                    pending = store.write(pending, f"knn_{out}_pending{level}")
+                if pending.isEmpty():
+                    break
+                cell *= 2.0
+                level += 1
+    found = results[0] if results else pts.select("_key", F.lit(None).cast("double").alias("_d")).filter(F.lit(False))
+    for r in results[1:]:
+        found = found.unionByName(r)
+    return pts.join(found, "_key", "left").select(F.col("_key").alias(key), F.col("_d").alias(out))
