@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 
 def ratio_py(a: str, b: str) -> float:
@@ -23,7 +24,7 @@ def ratio_py(a: str, b: str) -> float:
     return SequenceMatcher(None, a or "", b or "", autojunk=False).ratio()
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _ratio(a: pd.Series, b: pd.Series) -> pd.Series:
     out = np.empty(len(a), dtype="float64")
     for i, (x, y) in enumerate(zip(a.tolist(), b.tolist())):
