@@ -21,11 +21,15 @@ own cell:
 
 Intersects is inside or on an edge; within is inside and on no edge.
 
+Cells that no edge passes through are classified once, at index time, by
+testing their centre; points falling there need no edge test at all, so the
+per-point work concentrates on the thin band of boundary cells.
+
 The polygon side is small for boundary layers (it does not grow with the
-points). Its size is estimated from one aggregate row before the join; under
-``broadcast_limit`` bytes it is broadcast with one column of cells, so the
-points never shuffle. Above it the cells are made square and both sides
-shuffle on the cell key, where adaptive execution splits hot cells.
+points). The built index is measured with one aggregate row before the join;
+under ``broadcast_limit`` bytes it is broadcast, so the points never
+shuffle. Above it both sides shuffle on the cell key, where adaptive
+execution splits hot cells.
 """
 
 from __future__ import annotations
@@ -67,7 +71,14 @@ def _edges(part: Column) -> Column:
 
 @dataclass
 class PolygonIndex:
-    """A gridded edge index over one polygon layer."""
+    """A gridded edge index over one polygon layer.
+
+    ``cells`` holds one row per grid cell touched by a part's bounding box:
+    ``parts`` lists, for that cell, each part that either covers the whole
+    cell (``interior``; no edge passes through it, so every point there is
+    inside without a test) or has edges through it (the band's edges that
+    reach the cell or lie east of it). Cells wholly outside a part omit it.
+    """
 
     cells: DataFrame
     x0: float
@@ -77,6 +88,11 @@ class PolygonIndex:
     broadcast: bool
     srid: int
 
+    PART_TYPE = (
+        "array<struct<key:string,interior:boolean,minx:double,maxx:double,miny:double,maxy:double,"
+        "edges:array<struct<x1:double,y1:double,x2:double,y2:double>>>>"
+    )
+
     @classmethod
     def build(
         cls,
@@ -85,6 +101,8 @@ class PolygonIndex:
         geom: str = "geom",
         srid: int = 4326,
         bands: int | None = None,
+        cells_per_part: int = 256,
+        max_cells: int = 2_000_000,
         broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
     ) -> PolygonIndex:
         parts = (
@@ -102,46 +120,37 @@ class PolygonIndex:
             F.array_min(F.transform(v, lambda e: F.least(e["y1"], e["y2"]))).alias("miny"),
             F.array_max(F.transform(v, lambda e: F.greatest(e["y1"], e["y2"]))).alias("maxy"),
         )
-        # One aggregate row sizes the grid and the index.
+        # One aggregate row sizes the grid.
         stats = parts.agg(
             F.min("minx").alias("x0"),
             F.max("maxx").alias("x1"),
             F.min("miny").alias("y0"),
             F.max("maxy").alias("y1"),
-            F.sum(F.size("edges")).alias("n_edges"),
             F.count(F.lit(1)).alias("n_parts"),
         ).first()
+        spark = polygons.sparkSession
         if stats is None or not stats["n_parts"]:
-            empty = parts.sparkSession.createDataFrame(
-                [], "cx long, cy long, parts array<struct<key:string,minx:double,maxx:double,miny:double,maxy:double,"
-                "edges:array<struct<x1:double,y1:double,x2:double,y2:double>>>>"
-            )
+            empty = spark.createDataFrame([], f"cx long, cy long, parts {cls.PART_TYPE}")
             return cls(empty, 0.0, 0.0, 1.0, 1.0, True, srid)
         width = max(stats["x1"] - stats["x0"], 1e-12)
         height = max(stats["y1"] - stats["y0"], 1e-12)
-        n_edges = int(stats["n_edges"])
         if bands is None:
-            bands = int(min(max(2 * math.sqrt(n_edges), 16), 8192))
+            target = min(max_cells, cells_per_part * int(stats["n_parts"]))
+            side = math.sqrt(width * height / max(target, 1))
+            bands = max(1, min(int(math.ceil(height / side)), 8192))
         sy = height / bands
-        # Each edge lands in about (its height / sy + 1) bands; each part in (height / sy + 1).
-        est_bytes = 48 * n_edges * 2 + 96 * int(stats["n_parts"]) * (bands // 4 + 1)
-        use_broadcast = est_bytes <= broadcast_limit
-        sx = width * 1.0000001 if use_broadcast else sy
+        sx = sy if width / sy <= 65536 else width / 65536
         x0, y0 = stats["x0"], stats["y0"]
+        margin = 1e-9 * max(sx, sy)
 
-        def band(v: Column) -> Column:
-            return _cell(v, y0, sy)
+        def band(c: Column) -> Column:
+            return _cell(c, y0, sy)
 
-        def column(v: Column) -> Column:
-            return _cell(v, x0, sx)
+        def column(c: Column) -> Column:
+            return _cell(c, x0, sx)
 
         by_band = parts.select(
-            "key",
-            "minx",
-            "maxx",
-            "miny",
-            "maxy",
-            "edges",
+            "key", "minx", "maxx", "miny", "maxy", "edges",
             F.explode(F.sequence(band(F.col("miny")), band(F.col("maxy")))).alias("cy"),
         ).withColumn(
             "edges",
@@ -154,15 +163,38 @@ class PolygonIndex:
         by_cell = by_band.select(
             "*", F.explode(F.sequence(column(F.col("minx")), column(F.col("maxx")))).alias("cx")
         ).withColumn(
+            "edges", F.filter("edges", lambda e: column(F.greatest(e["x1"], e["x2"])) >= F.col("cx"))
+        )
+        bx0 = F.lit(x0) + F.col("cx") * F.lit(sx) - F.lit(margin)
+        bx1 = F.lit(x0) + (F.col("cx") + 1) * F.lit(sx) + F.lit(margin)
+        by0 = F.lit(y0) + F.col("cy") * F.lit(sy) - F.lit(margin)
+        by1 = F.lit(y0) + (F.col("cy") + 1) * F.lit(sy) + F.lit(margin)
+        touches = F.exists(
             "edges",
-            F.filter("edges", lambda e: column(F.greatest(e["x1"], e["x2"])) >= F.col("cx")),
+            lambda e: (F.greatest(e["x1"], e["x2"]) >= bx0) & (F.least(e["x1"], e["x2"]) <= bx1)
+            & (F.greatest(e["y1"], e["y2"]) >= by0) & (F.least(e["y1"], e["y2"]) <= by1),
+        )
+        cx_mid = F.lit(x0) + (F.col("cx") + 0.5) * F.lit(sx)
+        cy_mid = F.lit(y0) + (F.col("cy") + 0.5) * F.lit(sy)
+        centre_inside = F.size(F.filter("edges", lambda e: _crosses(e, cx_mid, cy_mid))) % 2 == 1
+        classified = by_cell.withColumn("_boundary", touches).withColumn("_inside", centre_inside).filter(
+            F.col("_boundary") | F.col("_inside")
         )
-        cells = (
-            by_cell.filter(F.size("edges") > 0)
-            .groupBy("cx", "cy")
-            .agg(F.collect_list(F.struct("key", "minx", "maxx", "miny", "maxy", "edges")).alias("parts"))
+        entry = F.struct(
+            "key",
+            (~F.col("_boundary")).alias("interior"),
+            "minx", "maxx", "miny", "maxy",
+            F.when(F.col("_boundary"), F.col("edges"))
+            .otherwise(F.array().cast("array<struct<x1:double,y1:double,x2:double,y2:double>>"))
+            .alias("edges"),
         )
-        return cls(cells, x0, y0, sx, sy, use_broadcast, srid)
+        cells = classified.groupBy("cx", "cy").agg(F.collect_list(entry).alias("parts")).persist()
+        size = cells.agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(F.aggregate("parts", F.lit(0), lambda acc, p: acc + F.size(p["edges"]))).alias("e"),
+        ).first()
+        est_bytes = 64 * int(size["n"] or 0) + 48 * int(size["e"] or 0)
+        return cls(cells, x0, y0, sx, sy, est_bytes <= broadcast_limit, srid)
 
     def cell_of(self, x: Column, y: Column) -> tuple[Column, Column]:
         return _cell(x, self.x0, self.sx), _cell(y, self.y0, self.sy)
@@ -181,11 +213,6 @@ class PolygonIndex:
             right = F.broadcast(right)
         joined = left.join(right, ["_cx", "_cy"], "left")
 
-        def crosses(e):
-            straddles = (e["y1"] > py) != (e["y2"] > py)
-            cross = (e["x2"] - e["x1"]) * (py - e["y1"]) - (e["y2"] - e["y1"]) * (px - e["x1"])
-            return straddles & ((cross > 0) == (e["y2"] > e["y1"]))
-
         def on_edge(e):
             cross = (e["x2"] - e["x1"]) * (py - e["y1"]) - (e["y2"] - e["y1"]) * (px - e["x1"])
             return (
@@ -197,21 +224,29 @@ class PolygonIndex:
             )
 
         near = F.filter(
-            F.coalesce(F.col("parts"), F.array().cast(self.cells.schema["parts"].dataType)),
-            lambda p: (px >= p["minx"]) & (px <= p["maxx"]) & (py >= p["miny"]) & (py <= p["maxy"]),
+            F.coalesce(F.col("parts"), F.array().cast(self.PART_TYPE)),
+            lambda p: p["interior"]
+            | ((px >= p["minx"]) & (px <= p["maxx"]) & (py >= p["miny"]) & (py <= p["maxy"])),
         )
         tested = F.transform(
             near,
             lambda p: F.struct(
                 p["key"].alias("key"),
-                (F.size(F.filter(p["edges"], crosses)) % 2 == 1).alias("inside"),
-                F.exists(p["edges"], on_edge).alias("on_edge"),
+                (p["interior"] | (F.size(F.filter(p["edges"], lambda e: _crosses(e, px, py))) % 2 == 1)).alias("inside"),
+                (~p["interior"] & F.exists(p["edges"], on_edge)).alias("on_edge"),
             ),
         )
         hits = F.filter(tested, lambda h: h["inside"] | h["on_edge"])
         return joined.withColumn(out, hits).drop("_cx", "_cy", "parts")
 
 
+def _crosses(e, px: Column, py: Column) -> Column:
+    """The edge crosses the ray from (px, py) towards +x (half-open in y)."""
+    straddles = (e["y1"] > py) != (e["y2"] > py)
+    cross = (e["x2"] - e["x1"]) * (py - e["y1"]) - (e["y2"] - e["y1"]) * (px - e["x1"])
+    return straddles & ((cross > 0) == (e["y2"] > e["y1"]))
+
+
 def intersecting_keys(hits: Column | str) -> Column:
     """Distinct keys of polygons the point intersects (edges included)."""
     return F.array_distinct(F.transform(col_(hits), lambda h: h["key"]))

@@ -557,3 +557,21 @@ def core_distances(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
         homes, "oa_street_address", "oa_lon", "oa_lat", homes, "oa_lon", "oa_lat", k=k, store=job.store,
         out="core_distance",
     )
+
+
+# -- incremental address tables ------------------------------------------------------
+def upsert_address_files(spark: SparkSession, folder: str, cutoff: str = "2026-02-15T00:00:00+00:00") -> DataFrame:
+    """Prepare the deliveries before ``cutoff``, store them, then merge the later
+    delivery into the stored table bucket by bucket."""
+    from datetime import datetime
+
+    from doorgap.streaming.merge import merge_address_rows, read_prepared
+
+    t = Tables(spark, folder)
+    store = Store.fresh(spark, "upsert")
+    raw = t.address_points()
+    when = F.lit(datetime.fromisoformat(cutoff))
+    index = prepare.zip_index(t.zip_areas())
+    merge_address_rows(store, prepare.prepare_address_rows(raw.filter(F.col("loaded_at") < when), index), "old")
+    merge_address_rows(store, prepare.prepare_address_rows(raw.filter(~(F.col("loaded_at") < when)), index), "new")
+    return read_prepared(store)
