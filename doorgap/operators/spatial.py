@@ -354,7 +354,8 @@ def kth_nearest_distance(
     point holds every location within s, so a k-th distance <= s is final.
     Unresolved points move to the next, coarser grid; once s spans the whole
     extent the block holds everything and the rest resolve. Each level's
-    results are written to ``store`` (when given) to cut the lineage.
+    results are written to ``store`` (or checkpointed when no store is given)
+    so the plan does not grow with the number of levels.
 
     Returns ``key`` and ``out`` for every input point (null when fewer than k
     others exist or the point has a null coordinate).
@@ -405,14 +406,14 @@ def kth_nearest_distance(
                     )
                     per = per.select("_key", acc["d"].alias("_d"))
                 done = per.filter(F.col("_d").isNotNull() & ((F.col("_d") <= F.lit(cell)) | F.lit(last)))
-                if store is not None:
-                    done = store.write(done, f"knn_{out}_level{level}")
+                done = store.write(done, f"knn_{out}_level{level}") if store is not None else done.checkpoint()
                 results.append(done)
                 if last:
                     break
                 pending = pending.join(done.select("_key"), "_key", "left_anti")
-                if store is not None:
-                    pending = store.write(pending, f"knn_{out}_pending{level}")
+                pending = (
+                    store.write(pending, f"knn_{out}_pending{level}") if store is not None else pending.checkpoint()
+                )
                 if pending.isEmpty():
                     break
                 cell *= 2.0

@@ -575,3 +575,79 @@ def upsert_address_files(spark: SparkSession, folder: str, cutoff: str = "2026-0
     merge_address_rows(store, prepare.prepare_address_rows(raw.filter(F.col("loaded_at") < when), index), "old")
     merge_address_rows(store, prepare.prepare_address_rows(raw.filter(~(F.col("loaded_at") < when)), index), "new")
     return read_prepared(store)
+
+
+def _cluster_inputs(job: LinkageJob, k: int):
+    """Final homes with a point, a stable long id and their core distance."""
+    homes = _home_points(job).select("oa_street_address", "oa_lon", "oa_lat")
+    homes = job.store.write(homes.withColumn("id", F.monotonically_increasing_id()), "cluster_homes")
+    cores = spatial.kth_nearest_distance(
+        homes, "oa_street_address", "oa_lon", "oa_lat", homes, "oa_lon", "oa_lat", k=k, store=job.store,
+        out="core",
+    )
+    return job.store.write(homes.join(cores, "oa_street_address"), "cluster_cores")
+
+
+def mutual_reachability_tree_weight(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Total weight of a minimum spanning tree under mutual reachability (k-th core)."""
+    from doorgap.operators.cluster import mutual_reachability_mst
+
+    job = _job(spark, folder)
+    pts = _cluster_inputs(job, k)
+    n = pts.count()
+    has_core = pts.filter(F.col("core").isNotNull()).count() == n and n > 0
+    if not has_core:
+        return spark.createDataFrame([(n, max(n - 1, 0), None)], "n_points long, n_edges long, total_weight double")
+    edges = mutual_reachability_mst(pts, job.store, "id", "oa_lon", "oa_lat", "core")
+    return edges.agg(
+        F.lit(n).cast("long").alias("n_points"),
+        F.count(F.lit(1)).cast("long").alias("n_edges"),
+        F.sum("w").alias("total_weight"),
+    )
+
+
+def _labelled_homes(job: LinkageJob, k: int, min_cluster_size: int) -> DataFrame:
+    from doorgap.operators.cluster import hdbscan_labels, mutual_reachability_mst
+
+    pts = _cluster_inputs(job, k)
+    if pts.filter(F.col("core").isNull()).limit(1).count() > 0:
+        return pts.select("oa_street_address", "oa_lon", "oa_lat", F.lit(-1).cast("long").alias("hdb_labels"))
+    edges = mutual_reachability_mst(pts, job.store, "id", "oa_lon", "oa_lat", "core")
+    labels = hdbscan_labels(pts, edges, job.store, min_cluster_size)
+    out = pts.join(labels, "id").select("oa_street_address", "oa_lon", "oa_lat", F.col("label").alias("hdb_labels"))
+    return job.store.write(out, "homes_hdbscan")
+
+
+def hdbscan_labels(spark: SparkSession, folder: str, k: int = 10, min_cluster_size: int = 10) -> DataFrame:
+    """Each final home with its density-cluster label (-1 is noise), on raw degrees."""
+    return _labelled_homes(_job(spark, folder), k, min_cluster_size)
+
+
+def home_clusters(spark: SparkSession, folder: str, k: int = 10, min_cluster_size: int = 10) -> DataFrame:
+    """Cluster report of the final homes as (section, item, value) rows: label
+    counts, each cluster's size, size statistics and the size histogram."""
+    job = _job(spark, folder)
+    labels = _labelled_homes(job, k, min_cluster_size).select(F.col("hdb_labels").alias("label"))
+    sizes = job.store.write(stats.cluster_sizes(labels), "home_cluster_sizes")
+    counts = stats.label_counts(labels)
+    summary = stats.cluster_size_stats(sizes)
+    hist = stats.cluster_size_histogram(sizes)
+
+    def melt(df: DataFrame, section: str) -> DataFrame:
+        return df.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("item"), F.col(c).cast("double").alias("value")) for c in df.columns
+        ])).alias("m")).select(F.lit(section).alias("section"), "m.item", "m.value")
+
+    parts = [
+        melt(counts, "label_counts"),
+        melt(summary, "size_stats"),
+        sizes.select(F.lit("cluster_size").alias("section"), F.col("label").cast("string").alias("item"),
+                     F.col("size").cast("double").alias("value")),
+        hist.select(F.lit("histogram").alias("section"),
+                    F.format_string("%d:[%s,%s]", "bin", "lower", "upper").alias("item"),
+                    F.col("count").cast("double").alias("value")),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
