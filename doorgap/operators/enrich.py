@@ -9,7 +9,9 @@ them and every later step reads what was written.
 * a key with an ``error`` response is ``'invalid'`` for this run, source
   ``'failed'``, and is not cached, so a later run retries it;
 * a key with no candidate is ``'invalid'`` and cached;
-* otherwise the ``ok`` candidate with the smallest index wins and is cached.
+* otherwise the ``ok`` candidate with the smallest index wins and is cached;
+  when the service answered that candidate more than once, the latest
+  answer counts.
 """
 
 from __future__ import annotations
@@ -91,10 +93,13 @@ def resolve(pending: DataFrame, key: str, responses: DataFrame) -> DataFrame:
         F.col("active").alias("_active"),
         "longitude",
         "latitude",
+        "responded_at",
     )
     joined = p.join(r, ["_line", "_zip"], "left")
+    # the first candidate wins; repeated answers for one candidate: the latest
     ok_struct = F.struct(
         "candidate_index",
+        (-F.unix_micros("responded_at")).alias("_newest_first"),
         F.col("rdi").alias("residential"),
         F.col("_vacant").alias("vacant"),
         F.col("_active").alias("active"),

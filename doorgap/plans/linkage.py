@@ -11,9 +11,12 @@ Stages, each a DataFrame built from the operators:
 6. mask addresses with a located voter within 10 projected metres, drop
    ineligible ones and assign the precinct that strictly contains each home.
 
-Stages that feed more than one later stage, and the lookup results, are
-written to the run's workspace and read back, so each is computed once and
-a lost executor recomputes only from the last written stage.
+Stages that feed several later actions (prepared tables, clipped
+addresses, still-unmatched addresses, located voters, eligible homes), the
+fuzzy scores and the lookup results are written to the run's workspace and
+read back, so each is computed once and a lost executor recomputes only from
+the last written stage. Cheap joins between them stay lazy; inside one plan
+Spark reuses their shuffles.
 """
 
 from __future__ import annotations
@@ -49,12 +52,12 @@ def clip_to_districts(addresses: DataFrame, districts: DataFrame, ids=CHOSEN_DIS
 
 
 def assign_precinct(points: DataFrame, precincts: DataFrame, x: str, y: str, out: str = "cntyvtd",
-                    precinct_srid: int = 3081) -> DataFrame:
+                    precinct_srid: int = 3081, cells_per_part: int = 64) -> DataFrame:
     """Keep points strictly within a precinct (projected coordinates), adding its key.
 
     Points on any precinct edge, in no precinct or with a null point are dropped.
     """
-    index = PolygonIndex.build(precincts, "cntyvtd", "geom", srid=precinct_srid)
+    index = PolygonIndex.build(precincts, "cntyvtd", "geom", srid=precinct_srid, cells_per_part=cells_per_part)
     located = index.locate(points, x, y, out="_p")
     inside = within_keys("_p")
     touched = F.exists("_p", lambda h: h["on_edge"])
@@ -134,18 +137,18 @@ class LinkageJob:
 
     @cached_property
     def exact(self) -> DataFrame:
-        return self._keep(linkage.exact_match(self.clipped, self.voters), "exact_matches")
+        return linkage.exact_match(self.clipped, self.voters)
 
     @cached_property
     def leftover_addresses(self) -> DataFrame:
-        return self._keep(linkage.unmatched_addresses(self.clipped, self.voters), "leftover_addresses")
+        return linkage.unmatched_addresses(self.clipped, self.voters)
 
     @cached_property
     def leftover_voters(self) -> DataFrame:
         v = linkage.unmatched_voters(self.voters, self.clipped).select(
             "vf_vanid", "vf_roll_file", "vf_street_no", "vf_zip5", "vf_street_address"
         )
-        return self._keep(v, "leftover_voters")
+        return v
 
     @cached_property
     def best_matches(self) -> DataFrame:
@@ -159,11 +162,11 @@ class LinkageJob:
 
     @cached_property
     def decided(self) -> DataFrame:
-        return self._keep(linkage.split_by_score(self.scored_voters, self.threshold), "scored_voters")
+        return linkage.split_by_score(self.scored_voters, self.threshold)
 
     @cached_property
     def fuzzy_links(self) -> DataFrame:
-        return self._keep(linkage.fuzzy_link(self.decided, self.leftover_addresses), "fuzzy_links")
+        return linkage.fuzzy_link(self.decided, self.leftover_addresses)
 
     @cached_property
     def still_unmatched(self) -> DataFrame:
@@ -227,7 +230,7 @@ class LinkageJob:
     # -- final homes ---------------------------------------------------------
     @cached_property
     def masked(self) -> DataFrame:
-        return self._keep(proximity_mask(self.still_unmatched, self.located, self.radius), "masked_addresses")
+        return proximity_mask(self.still_unmatched, self.located, self.radius)
 
     @cached_property
     def validated(self) -> DataFrame:
