@@ -14,7 +14,7 @@ from doorgap.functions import geometry
 from doorgap.functions.text import address_key, blank, standardize, street_line, zip_part
 from doorgap.operators import clean, enrich, raster, spatial, stats
 from doorgap.operators import linkage as link
-from doorgap.plans import prepare
+from doorgap.plans import prepare, reports
 from doorgap.plans.linkage import CHOSEN_DISTRICTS, LinkageJob, assign_precinct, clip_to_districts, select_districts
 from doorgap.sources import exports
 from doorgap.sources.store import Store
@@ -379,153 +379,59 @@ def funnel_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def count_voter_addresses(spark: SparkSession, folder: str) -> DataFrame:
-    located = _job(spark, folder).located.filter(F.col("lon").isNotNull() & F.col("lat").isNotNull())
-    return located.agg(
-        F.count_distinct("vf_street_address").alias("n_addresses"), F.count(F.lit(1)).alias("n_voters")
-    )
+    return reports.count_voter_addresses(_job(spark, folder))
 
 
-# -- reports over the linkage ----------------------------------------------------------
 def voter_match_methods(spark: SparkSession, folder: str) -> DataFrame:
-    located = _job(spark, folder).located
-    method = F.when(
-        (F.col("match_method") == "geocoded") & (F.col("lon").isNull() | F.col("lat").isNull()), F.lit("unlocated")
-    ).otherwise(F.col("match_method"))
-    return located.groupBy("vf_roll_file", method.alias("method")).agg(F.count(F.lit(1)).alias("n_voters"))
+    return reports.voter_match_methods(_job(spark, folder))
 
 
 def voters_per_address(spark: SparkSession, folder: str) -> DataFrame:
-    job = _job(spark, folder)
-    links = job.exact.select("oa_street_address", "vf_vanid", F.lit(1).alias("_exact")).unionByName(
-        job.fuzzy_links.select(F.col("fuzzy_match").alias("oa_street_address"), "vf_vanid", F.lit(0).alias("_exact"))
-    )
-    return links.groupBy("oa_street_address").agg(
-        F.count(F.lit(1)).alias("n_links"),
-        F.count_distinct("vf_vanid").alias("n_voters"),
-        F.sum("_exact").cast("long").alias("n_exact"),
-    )
+    return reports.voters_per_address(_job(spark, folder))
 
 
 def unmatched_homes_by_precinct(spark: SparkSession, folder: str) -> DataFrame:
-    return _job(spark, folder).run().groupBy("cntyvtd").agg(F.count(F.lit(1)).alias("n_homes"))
+    return reports.unmatched_homes_by_precinct(_job(spark, folder))
 
 
 def coverage_by_zip(spark: SparkSession, folder: str) -> DataFrame:
-    job = _job(spark, folder)
-    clipped = job.clipped.select("oa_street_address", "oa_postcode")
-    exact_keys = job.exact.select(F.col("oa_street_address")).distinct().withColumn("_e", F.lit(1))
-    fuzzy_keys = job.fuzzy_links.select(F.col("fuzzy_match").alias("oa_street_address")).distinct().withColumn(
-        "_f", F.lit(1)
-    )
-    final = job.run().groupBy("oa_postcode").agg(F.count(F.lit(1)).alias("n_final"))
-    per = (
-        clipped.join(exact_keys, "oa_street_address", "left")
-        .join(fuzzy_keys, "oa_street_address", "left")
-        .groupBy("oa_postcode")
-        .agg(
-            F.count(F.lit(1)).alias("n_addresses"),
-            F.count_if(F.col("_e").isNotNull()).alias("n_exact"),
-            F.count_if(F.col("_e").isNull() & F.col("_f").isNotNull()).alias("n_fuzzy"),
-        )
-    )
-    return per.join(final, "oa_postcode", "left").select(
-        "oa_postcode", "n_addresses", "n_exact", "n_fuzzy",
-        F.coalesce("n_final", F.lit(0)).cast("long").alias("n_final"),
-        (F.coalesce("n_final", F.lit(0)) / F.col("n_addresses")).alias("share_final"),
-    )
+    return reports.coverage_by_zip(_job(spark, folder))
 
 
 def top_unmatched_streets(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    """Per postcode, the k streets with the most homes without voters."""
-    from pyspark.sql import Window
-
-    homes = _job(spark, folder).run()
-    counts = homes.groupBy("oa_postcode", "oa_street").agg(F.count(F.lit(1)).alias("n_homes"))
-    w = Window.partitionBy("oa_postcode").orderBy(F.col("n_homes").desc(), F.col("oa_street").asc())
-    return counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select(
-        "oa_postcode", F.col("rank").cast("int"), "oa_street", "n_homes"
-    )
-
-
-def _nearest_voter(job: LinkageJob) -> DataFrame:
-    homes = job.run()
-    voters = spatial.project_points(
-        job.located.filter(F.col("lon").isNotNull() & F.col("lat").isNotNull()), "lon", "lat", "vx", "vy"
-    )
-    return spatial.kth_nearest_distance(
-        homes, "oa_street_address", "x_3081", "y_3081", voters, "vx", "vy", k=1, start_cell=64.0,
-        store=job.store, out="nearest_m",
-    )
+    return reports.top_unmatched_streets(_job(spark, folder), k)
 
 
 def nearest_voter_distance(spark: SparkSession, folder: str) -> DataFrame:
-    return _nearest_voter(_job(spark, folder))
+    return reports.nearest_voter_distance(_job(spark, folder))
 
 
 def approx_nearest_voter_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    d = _nearest_voter(_job(spark, folder)).filter(F.col("nearest_m").isNotNull())
-    qs = [0.1, 0.5, 0.9]
-    row = d.agg(F.percentile_approx("nearest_m", qs, 10000).alias("v"), F.count(F.lit(1)).alias("n"))
-    return row.select(
-        F.explode(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("quantile"), F.col("v").alias("distance_m"))).alias("z"),
-        F.col("n").alias("n_values"),
-    ).select(F.col("z.quantile").alias("quantile"), F.col("z.distance_m").alias("distance_m"), "n_values")
+    return reports.approx_nearest_voter_quantiles(_job(spark, folder))
 
 
 def precinct_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    job = _job(spark, folder)
-    t = job.tables
-    located = job.located.filter(
-        F.col("lon").isNotNull() & F.col("lat").isNotNull() & F.col("match_method").isin("exact", "fuzzy")
-    ).withColumn("_row", F.monotonically_increasing_id())
-    pts = spatial.project_points(located, "lon", "lat", "x", "y")
-    inside = assign_precinct(pts, t.precincts(), "x", "y", out="point_cntyvtd").select("_row", "point_cntyvtd")
-    voters = job.voters.select("vf_vanid", "vf_roll_file", "vf_street_address", "vf_cntyvtd").distinct()
-    joined = located.join(inside, "_row", "left").join(voters, ["vf_vanid", "vf_roll_file", "vf_street_address"], "left")
-    return joined.filter(
-        F.col("vf_cntyvtd").isNull() | F.col("point_cntyvtd").isNull() | (F.col("vf_cntyvtd") != F.col("point_cntyvtd"))
-    ).select("vf_vanid", "vf_roll_file", "vf_cntyvtd", "point_cntyvtd")
-
-
-# -- rasters ----------------------------------------------------------------------------
-ROWS, COLS, SIGMA = 1000, 1500, 1.5
-
-
-def _home_points(job: LinkageJob) -> DataFrame:
-    return job.eligible.filter(F.col("oa_lon").isNotNull() & F.col("oa_lat").isNotNull())
+    return reports.precinct_key_conflicts(_job(spark, folder))
 
 
 def density_grid(spark: SparkSession, folder: str) -> DataFrame:
-    return raster.density_grid(_home_points(_job(spark, folder)), "oa_lon", "oa_lat", ROWS, COLS)
+    return reports.density_grid(_job(spark, folder))
 
 
 def log_density(spark: SparkSession, folder: str) -> DataFrame:
-    return raster.log_density(density_grid(spark, folder))
+    return reports.log_density(_job(spark, folder))
 
 
 def gaussian_smooth(spark: SparkSession, folder: str) -> DataFrame:
-    return raster.gaussian_smooth(log_density(spark, folder), ROWS, COLS, SIGMA)
+    return reports.gaussian_smooth(_job(spark, folder))
 
 
 def colorize_grid(spark: SparkSession, folder: str) -> DataFrame:
-    return raster.colorize_grid(gaussian_smooth(spark, folder), ROWS, COLS, normalize=False)
+    return reports.colorize_grid(_job(spark, folder))
 
 
 def heat_map(spark: SparkSession, folder: str) -> DataFrame:
-    """The colour raster of home density, written with its grid extent."""
-    job = _job(spark, folder)
-    homes = _home_points(job)
-    ext = raster.Extent.of_points(homes, "oa_lon", "oa_lat")
-    grid = raster.density_grid(homes, "oa_lon", "oa_lat", ROWS, COLS, extent=ext)
-    smooth = raster.gaussian_smooth(raster.log_density(grid), ROWS, COLS, SIGMA)
-    smooth = job.store.write(smooth, "heat_map_smoothed")
-    pixels = raster.colorize_grid(smooth, ROWS, COLS)
-    if ext is not None:
-        spark.createDataFrame(
-            [(ext.min_x, ext.max_x, ext.min_y, ext.max_y, ROWS, COLS)],
-            "min_lon double, max_lon double, min_lat double, max_lat double, n_rows int, n_cols int",
-        ).write.mode("overwrite").parquet(job.store.path("heat_map_extent"))
-    return job.store.write(pixels, "heat_map_pixels")
+    return reports.heat_map(_job(spark, folder))
 
 
 # -- cluster statistics on planted labels -------------------------------------------
@@ -552,7 +458,7 @@ def cluster_size_histogram(spark: SparkSession, folder: str) -> DataFrame:
 # -- density clustering of homes ----------------------------------------------------
 def core_distances(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     job = _job(spark, folder)
-    homes = _home_points(job).select("oa_street_address", "oa_lon", "oa_lat")
+    homes = reports.home_points(job).select("oa_street_address", "oa_lon", "oa_lat")
     return spatial.kth_nearest_distance(
         homes, "oa_street_address", "oa_lon", "oa_lat", homes, "oa_lon", "oa_lat", k=k, store=job.store,
         out="core_distance",
@@ -579,7 +485,7 @@ def upsert_address_files(spark: SparkSession, folder: str, cutoff: str = "2026-0
 
 def _cluster_inputs(job: LinkageJob, k: int):
     """Final homes with a point, a stable long id and their core distance."""
-    homes = _home_points(job).select("oa_street_address", "oa_lon", "oa_lat")
+    homes = reports.home_points(job).select("oa_street_address", "oa_lon", "oa_lat")
     homes = job.store.write(homes.withColumn("id", F.monotonically_increasing_id()), "cluster_homes")
     cores = spatial.kth_nearest_distance(
         homes, "oa_street_address", "oa_lon", "oa_lat", homes, "oa_lon", "oa_lat", k=k, store=job.store,

@@ -135,3 +135,78 @@ def rows_cols(stage, columns):
     if stage == "still_unmatched":
         return ["oa_street_address", "oa_number", "oa_street", "oa_postcode", "oa_lon", "oa_lat"]
     return columns
+
+
+FINAL_CTE = PIPELINE + """,
+final AS (
+  SELECT e.x AS x_3081, e.y AS y_3081, e.oa_lon, e.oa_lat, e.oa_number, e.oa_postcode, e.oa_street_address,
+         e.oa_street, e.join_mask, e.residential, e.vacant, e.active, i.cntyvtd
+  FROM eligible e JOIN inside i ON i.pid = e.oa_street_address),
+exkeys AS (SELECT DISTINCT oa_street_address FROM clipped c
+           WHERE EXISTS (SELECT 1 FROM voters v WHERE v.vf_street_address = upper(c.oa_street_address)))
+"""
+
+REPORTS = {
+    "coverage_by_zip": FINAL_CTE + """
+        SELECT c.oa_postcode, count(*)::BIGINT AS n_addresses,
+               count(*) FILTER (WHERE c.oa_street_address IN (SELECT * FROM exkeys))::BIGINT AS n_exact,
+               count(*) FILTER (WHERE c.oa_street_address NOT IN (SELECT * FROM exkeys)
+                                AND c.oa_street_address IN (SELECT fuzzy_match FROM links))::BIGINT AS n_fuzzy,
+               coalesce(max(f.n), 0)::BIGINT AS n_final,
+               coalesce(max(f.n), 0) / count(*) AS share_final
+        FROM clipped c LEFT JOIN (SELECT oa_postcode, count(*) AS n FROM final GROUP BY 1) f USING (oa_postcode)
+        GROUP BY c.oa_postcode""",
+    "voter_match_methods": FINAL_CTE + """
+        SELECT vf_roll_file, CASE WHEN match_method = 'geocoded' AND (lon IS NULL OR lat IS NULL) THEN 'unlocated'
+                                  ELSE match_method END AS method, count(*)::BIGINT AS n_voters
+        FROM located GROUP BY ALL""",
+    "voters_per_address": FINAL_CTE + """
+        SELECT a AS oa_street_address, count(*)::BIGINT AS n_links, count(DISTINCT vf_vanid)::BIGINT AS n_voters,
+               count(*) FILTER (WHERE e)::BIGINT AS n_exact
+        FROM (SELECT c.oa_street_address AS a, v.vf_vanid, true AS e FROM voters v
+              JOIN clipped c ON v.vf_street_address = upper(c.oa_street_address)
+              UNION ALL SELECT fuzzy_match, vf_vanid, false FROM links) GROUP BY 1""",
+    "unmatched_homes_by_precinct": FINAL_CTE + "SELECT cntyvtd, count(*)::BIGINT AS n_homes FROM final GROUP BY 1",
+    "top_unmatched_streets": FINAL_CTE + """
+        SELECT oa_postcode, rnk::INT AS rank, oa_street, n_homes FROM (
+          SELECT oa_postcode, oa_street, count(*)::BIGINT AS n_homes,
+                 row_number() OVER (PARTITION BY oa_postcode ORDER BY count(*) DESC, oa_street) AS rnk
+          FROM final GROUP BY 1, 2) WHERE rnk <= 10""",
+    "count_voter_addresses": FINAL_CTE + """
+        SELECT count(DISTINCT vf_street_address)::BIGINT AS n_addresses, count(*)::BIGINT AS n_voters
+        FROM located WHERE lon IS NOT NULL AND lat IS NOT NULL""",
+    "nearest_voter_distance": FINAL_CTE + """
+        SELECT f.oa_street_address, min(sqrt((f.x_3081 - v.x) ^ 2 + (f.y_3081 - v.y) ^ 2)) AS nearest_m
+        FROM final f, vpts v GROUP BY 1""",
+}
+
+
+@pytest.mark.parametrize("name", sorted(REPORTS))
+def test_report_equals_brute_force(job, con, name):
+    from doorgap.plans import reports
+
+    df = getattr(reports, name)(job)
+    a = rows_of_spark(df, df.columns)
+    b = rows_of_duck(con, REPORTS[name], df.columns)
+    assert same(a, b), diff(a, b)
+
+
+def test_density_grid_equals_edges(job, con):
+    from doorgap.plans import reports
+
+    sql = FINAL_CTE.replace("final AS (", "unused AS (") + """,
+    pts AS (SELECT oa_lon AS x, oa_lat AS y FROM eligible),
+    ext AS (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS x0,
+                   CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS x1,
+                   CASE WHEN min(y) = max(y) THEN min(y) - 0.5 ELSE min(y) END AS y0,
+                   CASE WHEN min(y) = max(y) THEN max(y) + 0.5 ELSE max(y) END AS y1 FROM pts),
+    grows AS (SELECT range AS k FROM range(1000)), gcols AS (SELECT range AS k FROM range(1500)),
+    binned AS (
+      SELECT (SELECT max(k) FROM grows, ext WHERE ext.y0 + k * ((ext.y1 - ext.y0) / 1000) <= p.y) AS row,
+             (SELECT max(k) FROM gcols, ext WHERE ext.x0 + k * ((ext.x1 - ext.x0) / 1500) <= p.x) AS col
+      FROM pts p)
+    SELECT row::INT AS row, col::INT AS col, count(*)::BIGINT AS count FROM binned GROUP BY 1, 2"""
+    df = reports.density_grid(job)
+    a = rows_of_spark(df, ["row", "col", "count"])
+    b = rows_of_duck(con, sql, ["row", "col", "count"])
+    assert same(a, b), diff(a, b)
