@@ -65,24 +65,18 @@ def drop_suffix_duplicates(
     street ending with this row's street (literal, case-sensitive, no word boundary).
 
     Instead of comparing all pairs inside a (number, postcode) group, each
-    street is expanded into its proper suffixes (linear in its length) and the
-    rows are anti-joined on (number, postcode, street = suffix). The empty
-    string is a proper suffix of any non-empty street.
+    street is cut to the lengths of the shorter streets present in its group
+    (at most one cut per distinct length, so never more rows than characters)
+    and the rows are anti-joined on (number, postcode, street = cut). The
+    empty street is the cut of length 0 of any non-empty street.
     """
-    suffixes = (
-        df.select(
-            F.col(number).alias("_n"),
-            F.col(postcode).alias("_p"),
-            F.col(street).alias("_s"),
-        )
-        .filter(F.length("_s") > 0)
-        .select(
-            "_n",
-            "_p",
-            F.explode(F.sequence(F.lit(2), F.length("_s") + 1)).alias("_i"),
-            "_s",
-        )
-        .select("_n", "_p", F.expr("substring(_s, _i)").alias("_suffix"))
+    groups = F.col(number), F.col(postcode)
+    streets = df.select(groups[0].alias("_n"), groups[1].alias("_p"), F.col(street).alias("_s")).distinct()
+    lengths = streets.select("_n", "_p", F.length("_s").alias("_len")).distinct()
+    cuts = (
+        streets.join(lengths, ["_n", "_p"])
+        .filter(F.col("_len") < F.length("_s"))
+        .select("_n", "_p", F.expr("substring(_s, char_length(_s) - _len + 1)").alias("_suffix"))
         .distinct()
     )
     cond = (
@@ -90,7 +84,7 @@ def drop_suffix_duplicates(
         & (F.col(postcode) == F.col("_p"))
         & (F.col(street) == F.col("_suffix"))
     )
-    return df.join(suffixes, cond, "left_anti")
+    return df.join(cuts, cond, "left_anti")
 
 
 def text_blanks(df: DataFrame, columns: Sequence[str]) -> DataFrame:
