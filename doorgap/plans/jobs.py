@@ -22,6 +22,7 @@ from doorgap.sources.tables import VOTER_COLUMNS, Tables, stage_raw_addresses, s
 
 
 def _job(spark: SparkSession, folder: str, **kw) -> LinkageJob:
+    """A linkage run over ``folder`` in a fresh workspace."""
     return LinkageJob(Tables(spark, folder), Store.fresh(spark, "linkage"), **kw)
 
 
@@ -82,10 +83,12 @@ def export_geojson(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- per-row cleaning ------------------------------------------------------------
 def normalize_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Voter rolls with names trimmed, lower-cased, spaces to ``_`` and prefixed ``vf_``."""
     return clean.normalize_columns(Tables(spark, folder).voter_rolls(), "vf_")
 
 
 def drop_invalid_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Address points that can form a key: number not null, '' or '0'; street not null or ''."""
     a = Tables(spark, folder).address_points()
     return clean.drop_invalid_addresses(a).select("hash", "number", "street", "postcode")
 
@@ -98,16 +101,19 @@ def quarantine_invalid_addresses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def address_key_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each point's standardized key 'number street postcode' (nulls read as '')."""
     a = Tables(spark, folder).address_points()
     return a.select("hash", address_key("number", "street", "postcode").alias("street_address"))
 
 
 def standardize_streets(spark: SparkSession, folder: str) -> DataFrame:
+    """Each point's street, upper-cased with the ordered street rules and spaces squeezed."""
     a = Tables(spark, folder).address_points()
     return a.select("hash", "street", standardize(blank("street")).alias("street_std"))
 
 
 def voter_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The three raw voter keys: full, without prefix, and without prefix or type."""
     v = clean.text_blanks(Tables(spark, folder).voter_rolls(), VOTER_COLUMNS)
     return prepare.voter_keys(v).select(
         "vanid", "roll_file", "street_address", "street_address_no_prefix", "street_address_no_type"
@@ -115,11 +121,13 @@ def voter_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def voter_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Residential flag (always 'y') and multi-unit flag (apartment type present) per listing."""
     v = Tables(spark, folder).voter_rolls()
     return prepare.voter_flags(v).select("vanid", "roll_file", "apt_type", "residential", "multi_unit")
 
 
 def precinct_key(spark: SparkSession, folder: str) -> DataFrame:
+    """County code (exact county-name match) plus the precinct padded to four; null for unknown counties."""
     t = Tables(spark, folder)
     return prepare.precinct_key(t.voter_rolls(), t.county_codes()).select(
         "vanid", "roll_file", "county_name", "precinct_name", "cntyvtd"
@@ -127,6 +135,7 @@ def precinct_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_address_zip(spark: SparkSession, folder: str) -> DataFrame:
+    """Cached address keys split by position into street line and ZIP."""
     c = Tables(spark, folder).validation_cache()
     return c.select("oa_street_address", street_line("oa_street_address").alias("street_line"),
                     zip_part("oa_street_address").alias("zip"))
@@ -156,14 +165,17 @@ def voter_roll_problems(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- preparation ------------------------------------------------------------------
 def prepare_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """One cleaned row per address key: ZIP repaired, keys standardized, suffix duplicates removed."""
     return _job(spark, folder).prepared_addresses
 
 
 def prepare_voters(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed voter listings with standardized keys, flags and precinct keys."""
     return _job(spark, folder).voters
 
 
 def backfill_zip(spark: SparkSession, folder: str) -> DataFrame:
+    """Per distinct point: the postcode before and after repair from the ZIP area it lies in."""
     t = Tables(spark, folder)
     pts = _distinct_points(spark, folder)
     out = prepare.backfill_zip(pts, t.zip_areas())
@@ -171,6 +183,7 @@ def backfill_zip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def zip_repair_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How many points the ZIP repair changed, by (old, new) postcode."""
     b = backfill_zip(spark, folder)
     return (
         b.filter(F.col("old_postcode") != F.col("new_postcode"))
@@ -180,6 +193,7 @@ def zip_repair_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedupe_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    """One raw row per standardized key: the first by source file, id, hash, lon, lat (nulls last)."""
     a = Tables(spark, folder).address_points()
     rows = a.select(
         address_key("number", "street", "postcode").alias("street_address"), "hash", "source_file", "lon", "lat",
@@ -191,20 +205,24 @@ def dedupe_by_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_suffix_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct raw points without those whose street ends a longer street at the same number and postcode."""
     pts = _distinct_points(spark, folder)
     pts = clean.text_blanks(pts.select("hash", "number", "street", "postcode"), ["number", "street", "postcode"])
     return clean.drop_suffix_duplicates(pts, "number", "postcode", "street")
 
 
 def select_districts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The chosen districts (4810, 4821, 4825)."""
     return select_districts(Tables(spark, folder).districts()).select("geoid", "namelsad")
 
 
 def clip_to_districts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Prepared addresses whose point intersects a chosen district, edges included."""
     return _job(spark, folder).clipped
 
 
 def assign_precinct_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per distinct point: the precinct strictly containing it in EPSG:3081; edge points dropped."""
     t = Tables(spark, folder)
     pts = spatial.project_points(_distinct_points(spark, folder), "lon", "lat", "x", "y")
     pts = pts.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
@@ -212,22 +230,26 @@ def assign_precinct_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def project_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Per distinct point: its EPSG:3081 coordinates (null for a null point)."""
     pts = _distinct_points(spark, folder)
     return spatial.project_points(pts, "lon", "lat", "x", "y").select("hash", "x", "y")
 
 
 def project_polygons(spark: SparkSession, folder: str) -> DataFrame:
+    """District boundaries reprojected vertex by vertex to EPSG:3081."""
     d = Tables(spark, folder).districts()
     return d.select("geoid", geometry.project_geometry("geom", 4326, 3081).alias("geom"))
 
 
 def polygon_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Bounding box of each district over all vertices, holes included."""
     d = Tables(spark, folder).districts()
     a, b, c, e = geometry.bounds("geom")
     return d.select("geoid", a.alias("min_x"), b.alias("min_y"), c.alias("max_x"), e.alias("max_y"))
 
 
 def point_extent(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and extent of all address rows with a point."""
     a = Tables(spark, folder).address_points().filter(F.col("lon").isNotNull() & F.col("lat").isNotNull())
     return a.agg(
         F.count(F.lit(1)).alias("n_points"),
@@ -239,6 +261,7 @@ def point_extent(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def make_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Geocode-cache rows as EPSG:4326 points (null when a coordinate is missing)."""
     c = Tables(spark, folder).geocode_cache()
     return c.select("vf_street_address", geometry.make_point("ss_lon", "ss_lat").alias("point"))
 
@@ -251,11 +274,13 @@ def union_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def union_distinct(spark: SparkSession, folder: str) -> DataFrame:
+    """One copy of each distinct voter row over the data columns (roll file ignored)."""
     v = Tables(spark, folder).voter_rolls()
     return v.select(*VOTER_COLUMNS).distinct()
 
 
 def duplicate_voter_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Voter ids listed more than once, with row, file and variant counts."""
     return _duplicate_listings(Tables(spark, folder).voter_rolls())
 
 
@@ -296,52 +321,64 @@ def compact_validation_cache(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- linkage ------------------------------------------------------------------------
 def exact_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Voter listings whose full key equals a clipped address key."""
     return _job(spark, folder).exact
 
 
 def unmatched_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Clipped addresses no voter key matches."""
     return _job(spark, folder).leftover_addresses.select(*link.ADDRESS_COLUMNS)
 
 
 def unmatched_voters(spark: SparkSession, folder: str) -> DataFrame:
+    """Voter listings whose key matches no clipped address."""
     return _job(spark, folder).leftover_voters
 
 
 def distinct_voter_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (number, ZIP, key) triples of unmatched voters with their listing counts."""
     return link.distinct_voter_addresses(_job(spark, folder).leftover_voters)
 
 
 def fuzzy_best_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Best same-number, same-ZIP leftover address for each unmatched voter address, with its score."""
     return _job(spark, folder).best_matches
 
 
 def attach_fuzzy_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each unmatched voter listing with its best fuzzy match and score."""
     return _job(spark, folder).scored_voters
 
 
 def split_by_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Each scored listing marked 'accept' (score at least 0.867) or 'geocode'."""
     return _job(spark, folder).decided.select(
         "vf_vanid", "vf_roll_file", "vf_street_address", "fuzzy_match", "fuzzy_score", "decision"
     )
 
 
 def fuzzy_link(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted listings with the point of the address they matched."""
     return _job(spark, folder).fuzzy_links
 
 
 def still_unmatched_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Leftover addresses no accepted fuzzy link points to."""
     return _job(spark, folder).still_unmatched.select(*link.ADDRESS_COLUMNS)
 
 
 def pending_lookups(spark: SparkSession, folder: str) -> DataFrame:
+    """Still-unmatched keys absent from the validation cache."""
     return _job(spark, folder).pending_lookups
 
 
 def validate_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Validation result per still-unmatched key, from the cache or one lookup."""
     return _job(spark, folder).validation
 
 
 def geocode_voters(spark: SparkSession, folder: str) -> DataFrame:
+    """Geocode result per rejected voter key, from the cache or one lookup."""
     return _job(spark, folder).geocodes.select(
         "vf_street_address", "vf_street_address_no_zip", "residential", "vacant", "active", "ss_lon", "ss_lat",
         "has_point", "source",
@@ -349,114 +386,141 @@ def geocode_voters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attach_geocodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings sent to geocoding with their geocoded point or null."""
     return _job(spark, folder).geocoded_voters
 
 
 def located_voters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every voter listing with its point and how it was found."""
     return _job(spark, folder).located
 
 
 def proximity_mask(spark: SparkSession, folder: str) -> DataFrame:
+    """Still-unmatched addresses flagged when a located voter lies within 10 projected metres."""
     return _job(spark, folder).masked.select("oa_street_address", "x_3081", "y_3081", "join_mask")
 
 
 def attach_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Still-unmatched addresses with their validation results."""
     return _job(spark, folder).validated.select(*link.ADDRESS_COLUMNS, "residential", "vacant", "active")
 
 
 def keep_eligible_homes(spark: SparkSession, folder: str) -> DataFrame:
+    """Still-unmatched addresses left after the eligibility rule (unknown tests do not delete)."""
     return _job(spark, folder).eligible.select(
         "oa_street_address", "oa_lon", "oa_lat", "join_mask", "residential", "vacant", "active"
     )
 
 
 def homes_without_voters(spark: SparkSession, folder: str) -> DataFrame:
-    return _job(spark, folder).run()
+    """Final homes of a full run; the run's funnel counts are written beside them."""
+    return _job(spark, folder).run_and_report()
 
 
 def funnel_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts at every stage of a linkage run."""
     return _job(spark, folder).funnel_counts()
 
 
 def count_voter_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct addresses and listings of voters located at a point."""
     return reports.count_voter_addresses(_job(spark, folder))
 
 
 def voter_match_methods(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings per roll file by how they were located (or not)."""
     return reports.voter_match_methods(_job(spark, folder))
 
 
 def voters_per_address(spark: SparkSession, folder: str) -> DataFrame:
+    """Household size: exact and fuzzy links per address."""
     return reports.voters_per_address(_job(spark, folder))
 
 
 def unmatched_homes_by_precinct(spark: SparkSession, folder: str) -> DataFrame:
+    """Homes without voters per precinct."""
     return reports.unmatched_homes_by_precinct(_job(spark, folder))
 
 
 def coverage_by_zip(spark: SparkSession, folder: str) -> DataFrame:
+    """Per postcode: clipped, exact-matched, fuzzy-matched and final addresses, and the final share."""
     return reports.coverage_by_zip(_job(spark, folder))
 
 
 def top_unmatched_streets(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Per postcode, the k streets with the most homes without voters."""
     return reports.top_unmatched_streets(_job(spark, folder), k)
 
 
 def nearest_voter_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Distance in metres from each home without voters to the nearest located voter."""
     return reports.nearest_voter_distance(_job(spark, folder))
 
 
 def approx_nearest_voter_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentiles of the nearest-voter distance."""
     return reports.approx_nearest_voter_quantiles(_job(spark, folder))
 
 
 def precinct_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Located voters whose listed precinct differs from the precinct of their point."""
     return reports.precinct_key_conflicts(_job(spark, folder))
 
 
 def density_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of eligible homes on the 1000 x 1500 grid over their extent (non-empty cells)."""
     return reports.density_grid(_job(spark, folder))
 
 
 def log_density(spark: SparkSession, folder: str) -> DataFrame:
+    """Natural log of the density grid (non-empty cells)."""
     return reports.log_density(_job(spark, folder))
 
 
 def gaussian_smooth(spark: SparkSession, folder: str) -> DataFrame:
+    """The logged grid blurred with sigma 1.5, edge cells repeated (cells above 0)."""
     return reports.gaussian_smooth(_job(spark, folder))
 
 
 def colorize_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pixel of the smoothed grid in jet colours, north row first."""
     return reports.colorize_grid(_job(spark, folder))
 
 
 def heat_map(spark: SparkSession, folder: str) -> DataFrame:
+    """The colour raster of home density, written with its grid extent."""
     return reports.heat_map(_job(spark, folder))
 
 
 # -- cluster statistics on planted labels -------------------------------------------
 def _planted(spark: SparkSession, folder: str) -> DataFrame:
+    """Labels planted from postcodes, to exercise the cluster statistics on the given tables."""
     return stats.postcode_labels(Tables(spark, folder).address_points())
 
 
 def label_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct labels (noise included), noise points and points, on postcode labels."""
     return stats.label_counts(_planted(spark, folder))
 
 
 def cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Points per cluster (noise excluded), on postcode labels."""
     return stats.cluster_sizes(_planted(spark, folder))
 
 
 def cluster_size_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Largest cluster, clusters above 80 points, mean and population deviation of sizes."""
     return stats.cluster_size_stats(stats.cluster_sizes(_planted(spark, folder)))
 
 
 def cluster_size_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Equal-width histogram of cluster sizes with an automatic bin width."""
     return stats.cluster_size_histogram(stats.cluster_sizes(_planted(spark, folder)))
 
 
 # -- density clustering of homes ----------------------------------------------------
 def core_distances(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Distance from each eligible home to its k-th nearest home, itself included."""
     job = _job(spark, folder)
     homes = reports.home_points(job).select("oa_street_address", "oa_lon", "oa_lat")
     return spatial.kth_nearest_distance(
@@ -513,6 +577,7 @@ def mutual_reachability_tree_weight(spark: SparkSession, folder: str, k: int = 1
 
 
 def _labelled_homes(job: LinkageJob, k: int, min_cluster_size: int) -> DataFrame:
+    """Eligible homes with HDBSCAN labels (all noise when there are fewer than k homes)."""
     from doorgap.operators.cluster import hdbscan_labels, mutual_reachability_mst
 
     pts = _cluster_inputs(job, k)

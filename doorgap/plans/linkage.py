@@ -279,3 +279,10 @@ class LinkageJob:
     def run(self) -> DataFrame:
         """Run the whole job; returns the final homes table."""
         return self.final_homes
+
+    def run_and_report(self) -> DataFrame:
+        """Run the whole job, write the funnel counts beside the final homes, and
+        return the final homes table."""
+        homes = self.final_homes
+        self.store.write(self.funnel_counts(), "funnel_counts")
+        return homes

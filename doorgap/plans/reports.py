@@ -14,6 +14,7 @@ from doorgap.plans.linkage import LinkageJob, assign_precinct
 
 
 def count_voter_addresses(job: LinkageJob) -> DataFrame:
+    """Distinct addresses and listings of voters located at a point."""
     located = job.located.filter(F.col("lon").isNotNull() & F.col("lat").isNotNull())
     return located.agg(
         F.count_distinct("vf_street_address").alias("n_addresses"), F.count(F.lit(1)).alias("n_voters")
@@ -21,6 +22,7 @@ def count_voter_addresses(job: LinkageJob) -> DataFrame:
 
 
 def voter_match_methods(job: LinkageJob) -> DataFrame:
+    """Listings per roll file by how they were located (or not)."""
     located = job.located
     method = F.when(
         (F.col("match_method") == "geocoded") & (F.col("lon").isNull() | F.col("lat").isNull()), F.lit("unlocated")
@@ -29,6 +31,7 @@ def voter_match_methods(job: LinkageJob) -> DataFrame:
 
 
 def voters_per_address(job: LinkageJob) -> DataFrame:
+    """Household size: exact and fuzzy links per address."""
     links = job.exact.select("oa_street_address", "vf_vanid", F.lit(1).alias("_exact")).unionByName(
         job.fuzzy_links.select(F.col("fuzzy_match").alias("oa_street_address"), "vf_vanid", F.lit(0).alias("_exact"))
     )
@@ -40,10 +43,12 @@ def voters_per_address(job: LinkageJob) -> DataFrame:
 
 
 def unmatched_homes_by_precinct(job: LinkageJob) -> DataFrame:
+    """Homes without voters per precinct."""
     return job.run().groupBy("cntyvtd").agg(F.count(F.lit(1)).alias("n_homes"))
 
 
 def coverage_by_zip(job: LinkageJob) -> DataFrame:
+    """Per postcode: clipped, exact-matched, fuzzy-matched and final addresses, and the final share."""
     clipped = job.clipped.select("oa_street_address", "oa_postcode")
     exact_keys = job.exact.select(F.col("oa_street_address")).distinct().withColumn("_e", F.lit(1))
     fuzzy_keys = job.fuzzy_links.select(F.col("fuzzy_match").alias("oa_street_address")).distinct().withColumn(
@@ -78,6 +83,7 @@ def top_unmatched_streets(job: LinkageJob, k: int = 10) -> DataFrame:
 
 
 def _nearest_voter(job: LinkageJob) -> DataFrame:
+    """Nearest located voter per final home, in projected metres."""
     homes = job.run()
     voters = spatial.project_points(
         job.located.filter(F.col("lon").isNotNull() & F.col("lat").isNotNull()), "lon", "lat", "vx", "vy"
@@ -89,20 +95,25 @@ def _nearest_voter(job: LinkageJob) -> DataFrame:
 
 
 def nearest_voter_distance(job: LinkageJob) -> DataFrame:
+    """Distance in metres from each home without voters to the nearest located voter."""
     return _nearest_voter(job)
 
 
 def approx_nearest_voter_quantiles(job: LinkageJob) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentiles of the nearest-voter distance."""
     d = _nearest_voter(job).filter(F.col("nearest_m").isNotNull())
     qs = [0.1, 0.5, 0.9]
     row = d.agg(F.percentile_approx("nearest_m", qs, 10000).alias("v"), F.count(F.lit(1)).alias("n"))
     return row.select(
-        F.explode(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("quantile"), F.col("v").alias("distance_m"))).alias("z"),
+        F.explode(
+            F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("quantile"), F.col("v").alias("distance_m"))
+        ).alias("z"),
         F.col("n").alias("n_values"),
     ).select(F.col("z.quantile").alias("quantile"), F.col("z.distance_m").alias("distance_m"), "n_values")
 
 
 def precinct_key_conflicts(job: LinkageJob) -> DataFrame:
+    """Located voters whose listed precinct differs from the precinct of their point."""
     t = job.tables
     located = job.located.filter(
         F.col("lon").isNotNull() & F.col("lat").isNotNull() & F.col("match_method").isin("exact", "fuzzy")
@@ -110,7 +121,8 @@ def precinct_key_conflicts(job: LinkageJob) -> DataFrame:
     pts = spatial.project_points(located, "lon", "lat", "x", "y")
     inside = assign_precinct(pts, t.precincts(), "x", "y", out="point_cntyvtd").select("_row", "point_cntyvtd")
     voters = job.voters.select("vf_vanid", "vf_roll_file", "vf_street_address", "vf_cntyvtd").distinct()
-    joined = located.join(inside, "_row", "left").join(voters, ["vf_vanid", "vf_roll_file", "vf_street_address"], "left")
+    keys = ["vf_vanid", "vf_roll_file", "vf_street_address"]
+    joined = located.join(inside, "_row", "left").join(voters, keys, "left")
     return joined.filter(
         F.col("vf_cntyvtd").isNull() | F.col("point_cntyvtd").isNull() | (F.col("vf_cntyvtd") != F.col("point_cntyvtd"))
     ).select("vf_vanid", "vf_roll_file", "vf_cntyvtd", "point_cntyvtd")
@@ -126,18 +138,22 @@ def home_points(job: LinkageJob) -> DataFrame:
 
 
 def density_grid(job: LinkageJob) -> DataFrame:
+    """Counts of eligible homes on the 1000 x 1500 grid over their extent (non-empty cells)."""
     return raster.density_grid(home_points(job), "oa_lon", "oa_lat", ROWS, COLS)
 
 
 def log_density(job: LinkageJob) -> DataFrame:
+    """Natural log of the density grid (non-empty cells)."""
     return raster.log_density(density_grid(job))
 
 
 def gaussian_smooth(job: LinkageJob) -> DataFrame:
+    """The logged grid blurred with sigma 1.5, edge cells repeated (cells above 0)."""
     return raster.gaussian_smooth(log_density(job), ROWS, COLS, SIGMA)
 
 
 def colorize_grid(job: LinkageJob) -> DataFrame:
+    """Every pixel of the smoothed grid in jet colours, north row first."""
     return raster.colorize_grid(gaussian_smooth(job), ROWS, COLS, normalize=False)
 
 
