@@ -210,3 +210,52 @@ def test_density_grid_equals_edges(job, con):
     a = rows_of_spark(df, ["row", "col", "count"])
     b = rows_of_duck(con, sql, ["row", "col", "count"])
     assert same(a, b), diff(a, b)
+
+
+CONFLICTS_SQL = FINAL_CTE + f""",
+lv_pts AS (SELECT row_number() OVER () AS rid, l.*, {X3081} AS x, {Y3081} AS y FROM located l
+           WHERE lon IS NOT NULL AND lat IS NOT NULL AND match_method IN ('exact', 'fuzzy')),
+{oracles._hits('lv_pts', 'rid', 'x', 'y', 'precincts').replace('tests_precincts', 'vt').replace('part_hits_precincts', 'vph').replace('hits_precincts', 'vh')},
+vin AS (SELECT pid, min(k) FILTER (WHERE inside AND NOT on_edge) AS cntyvtd FROM vh
+        GROUP BY pid HAVING bool_or(inside AND NOT on_edge) AND NOT bool_or(on_edge)),
+pv AS (SELECT DISTINCT {oracles._b('vanid')} AS vf_vanid, {oracles._b('roll_file')} AS vf_roll_file,
+              {oracles._std(oracles._join('street_no', 'street_prefix', 'street_name', 'street_type', 'zip5'))}
+                AS vf_street_address,
+              c.county_code || {oracles._pad4('v.precinct_name')} AS vf_cntyvtd
+       FROM voter_rolls v LEFT JOIN county_codes c ON v.county_name = c.county_name)
+SELECT l.vf_vanid, l.vf_roll_file, pv.vf_cntyvtd, vin.cntyvtd AS point_cntyvtd
+FROM lv_pts l LEFT JOIN vin ON vin.pid = l.rid
+LEFT JOIN pv USING (vf_vanid, vf_roll_file, vf_street_address)
+WHERE pv.vf_cntyvtd IS NULL OR vin.cntyvtd IS NULL OR pv.vf_cntyvtd <> vin.cntyvtd"""
+
+
+def test_precinct_key_conflicts(job, con):
+    from doorgap.plans import reports
+
+    df = reports.precinct_key_conflicts(job)
+    a = rows_of_spark(df, df.columns)
+    b = rows_of_duck(con, CONFLICTS_SQL, df.columns)
+    assert same(a, b), diff(a, b)
+
+
+def test_compact_validation_cache(spark, data_dir, con):
+    from doorgap.plans import jobs
+
+    df = jobs.compact_validation_cache(spark, f"{data_dir}/sf0.01")
+    cols = ["oa_street_address", "cached_at", "n_rows"]
+    sql = """SELECT oa_street_address, min(cached_at) AS cached_at, count(*)::BIGINT AS n_rows
+             FROM validation_cache GROUP BY 1"""
+    a = rows_of_spark(df, cols)
+    b = rows_of_duck(con, sql, cols)
+    assert same(a, b), diff(a, b)
+    # where the earliest row is unique, its values are kept
+    unique_sql = """WITH m AS (SELECT oa_street_address, min(cached_at) AS t FROM validation_cache GROUP BY 1),
+                         e AS (SELECT v.* FROM validation_cache v JOIN m ON v.oa_street_address = m.oa_street_address
+                               AND v.cached_at = m.t),
+                         u AS (SELECT oa_street_address FROM e GROUP BY 1 HAVING count(*) = 1)
+                    SELECT e.oa_street_address, e.residential, e.ss_lon FROM e JOIN u USING (oa_street_address)"""
+    keep = ["oa_street_address", "residential", "ss_lon"]
+    want = rows_of_duck(con, unique_sql, keep)
+    got = rows_of_spark(df, keep)
+    assert not (want - got), diff(got, want)
+
