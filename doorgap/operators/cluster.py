@@ -87,8 +87,10 @@ def mutual_reachability_mst(points: DataFrame, store: Store, id_col: str = "id",
     while n_comp > 1:
         r += 1
         P = store.write(pts.join(comp, "id"), f"mst_p_r{r}")
-        unresolved = P.select("comp").distinct()
+        comps = P.select("comp").distinct()
+        unresolved = comps
         found = []
+        settled = 0
         s = lowest
         level = 0
         while True:
@@ -128,9 +130,10 @@ def mutual_reachability_mst(points: DataFrame, store: Store, id_col: str = "id",
             best = best.select("comp", F.col("e.a").alias("a"), F.col("e.b").alias("b"), F.col("e.w").alias("w"))
             best = store.write(best, f"mst_best_r{r}_l{level}")
             found.append(best)
-            unresolved = store.write(unresolved.join(best, "comp", "left_anti"), f"mst_open_r{r}_l{level}")
-            if unresolved.isEmpty() or last:
+            settled += best.count()
+            if settled >= n_comp or last:
                 break
+            unresolved = unresolved.join(best.select("comp"), "comp", "left_anti")
             s *= growth
         chosen = found[0]
         for f in found[1:]:
