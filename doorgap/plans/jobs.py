@@ -622,3 +622,13 @@ def home_clusters(spark: SparkSession, folder: str, k: int = 10, min_cluster_siz
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def homes_by_district(spark: SparkSession, folder: str) -> DataFrame:
+    """Homes without voters per chosen district."""
+    return reports.homes_by_district(_job(spark, folder))
+
+
+def lookup_use(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys resolved from the cache, by a lookup, or failed, per lookup service."""
+    return reports.lookup_use(_job(spark, folder))

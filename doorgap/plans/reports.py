@@ -174,3 +174,27 @@ def heat_map(job: LinkageJob) -> DataFrame:
     return job.store.write(pixels, "heat_map_pixels")
 
 
+
+
+def homes_by_district(job: LinkageJob) -> DataFrame:
+    """Homes without voters per chosen district, for sizing canvass teams.
+
+    A home on an edge shared by two chosen districts counts in both.
+    """
+    from doorgap.operators.spatial import PolygonIndex, intersecting_keys
+    from doorgap.plans.linkage import select_districts
+
+    index = PolygonIndex.build(select_districts(job.tables.districts(), job.districts), "geoid", "geom")
+    located = index.locate(job.run(), "oa_lon", "oa_lat", out="_d")
+    per_home = located.select(F.explode(intersecting_keys("_d")).alias("geoid"))
+    return per_home.groupBy("geoid").agg(F.count(F.lit(1)).alias("n_homes"))
+
+
+def lookup_use(job: LinkageJob) -> DataFrame:
+    """How one run resolved its lookups: per service ('validation', 'geocode') and
+    source ('cache', 'lookup', 'failed'), the number of keys."""
+    v = job.validation.groupBy("source").agg(F.count(F.lit(1)).alias("n_keys")).withColumn(
+        "service", F.lit("validation")
+    )
+    g = job.geocodes.groupBy("source").agg(F.count(F.lit(1)).alias("n_keys")).withColumn("service", F.lit("geocode"))
+    return v.unionByName(g).select("service", "source", "n_keys")

@@ -259,3 +259,28 @@ def test_compact_validation_cache(spark, data_dir, con):
     got = rows_of_spark(df, keep)
     assert not (want - got), diff(got, want)
 
+
+
+DISTRICT_SQL = FINAL_CTE + f""",
+{oracles._hits('final', 'oa_street_address', 'oa_lon', 'oa_lat', 'chosen').replace('tests_chosen', 'ft').replace('part_hits_chosen', 'fph').replace('hits_chosen', 'fh')}
+SELECT k AS geoid, count(*)::BIGINT AS n_homes FROM fh WHERE intersects GROUP BY 1"""
+
+LOOKUP_USE_SQL = FINAL_CTE + """
+SELECT 'validation' AS service, 'cache' AS source, count(*)::BIGINT AS n_keys FROM vcache
+  WHERE k IN (SELECT k FROM vkeys)
+UNION ALL SELECT 'validation', CASE WHEN coalesce(err, false) THEN 'failed' ELSE 'lookup' END, count(*)
+  FROM vlook GROUP BY 2
+UNION ALL SELECT 'geocode', 'cache', count(*) FROM gcache WHERE k IN (SELECT k FROM gkeys)
+UNION ALL SELECT 'geocode', CASE WHEN coalesce(err, false) THEN 'failed' ELSE 'lookup' END, count(*)
+  FROM glook GROUP BY 2"""
+
+
+@pytest.mark.parametrize("name,sql", [("homes_by_district", DISTRICT_SQL), ("lookup_use", LOOKUP_USE_SQL)])
+def test_added_reports(job, con, name, sql):
+    from doorgap.plans import reports
+
+    df = getattr(reports, name)(job)
+    a = rows_of_spark(df, df.columns)
+    b = rows_of_duck(con, sql, df.columns)
+    b = type(b)({k: v for k, v in b.items() if not (k[-1] == 0)})
+    assert same(a, b), diff(a, b)
