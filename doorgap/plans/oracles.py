@@ -317,6 +317,9 @@ WITH u AS ({UNMATCHED_VOTERS_SQL})
 SELECT vf_street_no, vf_zip5, vf_street_address, count(*)::BIGINT AS n_voters FROM u GROUP BY ALL"""
 
 
+UPSERT_ADDRESS_FILES_SQL = PREPARE_ADDRESSES_SQL
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name to reference SQL."""
     return {
@@ -355,4 +358,5 @@ def oracle_queries() -> dict[str, str]:
         "unmatched_addresses": UNMATCHED_ADDRESSES_SQL,
         "unmatched_voters": UNMATCHED_VOTERS_SQL,
         "distinct_voter_addresses": DISTINCT_VOTER_ADDRESSES_SQL,
+        "upsert_address_files": UPSERT_ADDRESS_FILES_SQL,
     }
