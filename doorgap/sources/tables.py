@@ -1,7 +1,7 @@
 """Readers for the input tables, each with a declared schema.
 
-Text is kept raw; blank is '' and distinct from null until a reader's
-contract says otherwise. Delimited sources (CSV for address points, TSV for
+Text is kept raw; blank is '' and stays distinct from null until a staging
+step reads nulls as ''. Delimited sources (CSV for address points, TSV for
 voter rolls) are bound by trimmed header name; Parquet sources by name.
 """
 
