@@ -66,39 +66,80 @@ def read_address_points(spark: SparkSession, path: str, fmt: str = "parquet") ->
         return _parquet(spark, path, ADDRESS_SCHEMA)
     if fmt != "csv":
         raise ValueError(f"unsupported address format {fmt!r}")
-    csv_cols = [c for c in ADDRESS_SCHEMA.split(", ") if not c.startswith(("source_file", "loaded_at"))]
     raw = (
         spark.read.option("header", True)
         .option("pathGlobFilter", "*.csv")
-        .option("enforceSchema", False)
-        .schema(", ".join(csv_cols))
+        .schema(_header_schema(spark, path, ",", "*.csv"))
         .csv(path)
     )
+    found = {c.strip().lower(): c for c in raw.columns}
+    wanted = ["hash", "lon", "lat", "number", "street", "unit", "city", "district", "region", "postcode", "id"]
+    missing = [c for c in wanted if c not in found]
+    if missing:
+        raise ValueError(f"address file headers lack {missing}")
+
+    def col(name):
+        c = F.col(f"`{found[name]}`")
+        return c.try_cast("double").alias(name) if name in ("lon", "lat") else c.alias(name)
+
     return raw.select(
-        *[F.col(c.split(" ")[0]) for c in csv_cols],
+        *[col(c) for c in wanted],
         F.col("_metadata.file_name").alias("source_file"),
         F.col("_metadata.file_modification_time").alias("loaded_at"),
     )
 
 
-def read_voter_rolls(spark: SparkSession, paths: str | Sequence[str], fmt: str = "parquet") -> DataFrame:
+# Roll-file header names (trimmed, lower-cased, spaces to '_') and the column each fills.
+ROLL_HEADERS = {
+    "voter_file_vanid": "vanid",
+    "streetno": "street_no",
+    "streetprefix": "street_prefix",
+    "streetname": "street_name",
+    "streettype": "street_type",
+    "apttype": "apt_type",
+    "aptno": "apt_no",
+    "precinctname": "precinct_name",
+    "countyname": "county_name",
+}
+
+
+def read_voter_rolls(spark: SparkSession, paths: str | Sequence[str], fmt: str = "parquet",
+                     headers: dict[str, str] | None = None) -> DataFrame:
     """Voter roll listings: the fourteen voter columns and ``roll_file``.
 
-    Tab-separated rolls are bound by trimmed header name, so padded headers and
-    extra columns are harmless; ``roll_file`` is the file name.
+    Tab-separated rolls are bound by header name after trimming, lower-casing
+    and turning spaces into '_'; ``headers`` maps such names to columns (roll
+    files' own names by default, and the column names themselves always
+    bind). Padded headers and extra columns are harmless; ``roll_file`` is the
+    file name.
     """
     if fmt == "parquet":
         return _parquet(spark, paths, VOTER_SCHEMA)
     if fmt != "tsv":
         raise ValueError(f"unsupported voter roll format {fmt!r}")
-    raw = spark.read.option("header", True).option("sep", "\t").csv(paths)
-    by_name = {c.strip().lower().replace(" ", "_"): c for c in raw.columns}
+    aliases = dict(ROLL_HEADERS if headers is None else headers)
+    raw = spark.read.option("header", True).option("sep", "\t").schema(_header_schema(spark, paths, "\t")).csv(paths)
+    found = {}
+    for c in raw.columns:
+        norm = c.strip().lower().replace(" ", "_")
+        found[aliases.get(norm, norm)] = c
+    missing = [c for c in VOTER_COLUMNS if c not in found]
+    if missing:
+        raise ValueError(f"voter roll headers lack {missing}")
     return raw.select(
-        *[F.col(f"`{by_name[c]}`").alias(c) for c in VOTER_COLUMNS],
+        *[F.col(f"`{found[c]}`").alias(c) for c in VOTER_COLUMNS],
         F.col("_metadata.file_name").alias("roll_file"),
     )
 
 
+def _header_schema(spark: SparkSession, paths, sep: str, glob: str | None = None) -> str:
+    """Every header column as text (no inference), in file order."""
+    r = spark.read.option("header", True).option("sep", sep).option("inferSchema", False)
+    if glob:
+        r = r.option("pathGlobFilter", glob)
+    return ", ".join(f"`{c}` string" for c in r.csv(paths).columns)
+
+
 def stage_raw_addresses(raw: DataFrame) -> DataFrame:
     """The staged raw address table: ``oa_`` names, null text as ''."""
     cols = ["lon", "lat", "number", "street", "unit", "city", "district", "region", "postcode", "id", "hash", "source_file"]
