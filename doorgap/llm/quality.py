@@ -24,6 +24,7 @@ from operator import eq
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -217,6 +218,17 @@ def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     return scored.withColumn("kept", F.coalesce(F.col("poor") < 0.5, F.lit(True)))
 
 
+def _keep(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        (scored,) = _score([batch.select(["doc_id", "text"])], weights)
+        yield batch.filter(pc.fill_null(pc.less(scored["poor"], 0.5), True))
+
+
+def good_documents(docs: DataFrame, weights: np.ndarray) -> DataFrame:
+    """``docs``, all columns, without the documents that the scorer takes for poor."""
+    return docs.mapInArrow(partial(_keep, weights=weights), docs.schema)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is junk (symbol noise, shouting, menus, loops), and whether to train on it."""
     docs = table(spark, folder, "documents")
