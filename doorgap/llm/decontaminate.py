@@ -112,7 +112,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int, store:
 
     read = docs.select("doc_id", "text", F.xxhash64("text").alias("version")).distinct()
     same = read["doc_id"].eqNullSafe(candidates["_doc_id"]) & (read["version"] == candidates["_version"])
-    equal = f"slice(words, shift + s + 1, {window}) = slice(c.item_words, s + 1, {window})".replace("shift", "c.shift")
+    equal = f"slice(words, c.shift + s + 1, least({window}, size(c.item_words))) = slice(c.item_words, s + 1, {window})"
     hits = (
         read.join(candidates, same)
         .withColumn("words", words("text"))

@@ -12,6 +12,8 @@ was. So only lines that share a half with another line emit their variants.
 A line goes if the same or a near line stands earlier, by doc_id, then line number.
 All copies of a line are merged before lines are compared, and in each key a line is
 compared with the earliest one only, so frequent lines cost no more than others.
+Variants first meet by a sum over neighbouring words, which is cheap to change by one
+word; those that meet are keyed by all their words.
 Lines of fewer than five words (headings, list marks, blanks) always stay.
 
 A null text stays null. Null ids come first. A document keeps its row even if no line
@@ -91,15 +93,21 @@ def _near_lines(first: DataFrame, docs: DataFrame, store: Store) -> DataFrame:
     edges = f"aggregate(sequence(0, n), 0L, (s, i) -> s + {_edge('i - 1', 'i')})"
     variants = lines.withColumn("edges", F.expr(edges)).select("line", F.explode(F.expr(VARIANTS)).alias("v")).select("line", "v.*")
     met = variants.groupBy("length", "edges").agg(F.min("line").alias("x"), F.max("line").alias("y")).where("x < y")
-    met = store.write(variants.join(met.select("length", "edges"), ["length", "edges"], "left_semi"), "shared-variants")
+    left = F.expr("if(place = 0, words, concat(slice(words, 1, place - 1), slice(words, place + 1, n)))")
+    met = store.write(
+        variants.join(met.select("length", "edges"), ["length", "edges"], "left_semi")
+        .join(lines, "line")
+        .select("line", "length", "place", F.xxhash64(left).alias("key")),
+        "shared-variants",
+    )
 
     replaced = met.where("place > 0")
-    earliest = replaced.groupBy("length", "edges", "place").agg(F.min("line").alias("other"))
-    pairs = replaced.join(earliest, ["length", "edges", "place"]).select("line", "other")
+    earliest = replaced.groupBy("length", "key", "place").agg(F.min("line").alias("other"))
+    pairs = replaced.join(earliest, ["length", "key", "place"]).select("line", "other")
     for longer in (True, False):
         own, others = met.where(f"(place > 0) = {longer}"), met.where(f"(place > 0) != {longer}")
-        earliest = others.groupBy("length", "edges").agg(F.min("line").alias("other"))
-        pairs = pairs.union(own.join(earliest, ["length", "edges"]).select("line", "other"))
+        earliest = others.groupBy("length", "key").agg(F.min("line").alias("other"))
+        pairs = pairs.union(own.join(earliest, ["length", "key"]).select("line", "other"))
     pairs = pairs.where("other < line").distinct()
     return (
         pairs.join(lines.select("line", F.col("words").alias("a")), "line")
