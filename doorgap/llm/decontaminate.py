@@ -98,10 +98,13 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int, store:
         .agg(F.collect_set("place").alias("found"))
     )
     needed = windows.groupBy("item", "start").agg(F.collect_set("place").alias("places"))
-    needed = needed.groupBy("item").agg(F.collect_list(F.struct("start", "places")).alias("windows"))
+    needed = needed.groupBy("item").agg(
+        F.collect_list(F.struct("start", "places")).alias("windows"), F.min(F.size("places")).alias("fewest")
+    )
     agreed = "transform(filter(windows, w -> size(array_except(w.places, found)) = 0), w -> w.start)"
     candidates = (
         placed.join(needed, "item")
+        .where("size(found) >= fewest")
         .withColumn("starts", F.expr(agreed))
         .where("size(starts) > 0")
         .join(items, "item")
