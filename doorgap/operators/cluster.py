@@ -293,72 +293,22 @@ def hdbscan_from_tree(ids: np.ndarray, eu: np.ndarray, ev: np.ndarray, ew: np.nd
     return labels
 
 
-def _pieces(edges: DataFrame, ids: DataFrame, store: Store, max_piece: int) -> DataFrame:
-    """Assign each point to a piece: a component of the tree after removing its
-    heaviest edges, so that no piece exceeds ``max_piece`` points."""
-    n = ids.count()
-    if n <= max_piece:
-        return ids.select("id", F.lit(0).cast("long").alias("piece"))
-    qs = [0.999, 0.99, 0.95, 0.9, 0.75, 0.5]
-    for q in qs:
-        t = edges.agg(F.percentile_approx("w", q, 10000)).first()[0]
-        kept = edges.filter(F.col("w") < F.lit(t))
-        parent = kept.select(F.col("u").alias("node"), F.col("v").alias("parent")).unionByName(
-            kept.select(F.col("v").alias("node"), F.col("u").alias("parent"))
-        ).groupBy("node").agg(F.min("parent").alias("parent"))
-        parent = parent.select("node", F.least("node", "parent").alias("parent"))
-        labels = ids.select(F.col("id").alias("node"), F.col("id").alias("parent"))
-        # min-label propagation along kept edges until stable
-        cur = store.write(labels, f"piece_q{q}_0")
-        step = 0
-        while True:
-            step += 1
-            e = kept.select("u", "v").unionByName(kept.select(F.col("v").alias("u"), F.col("u").alias("v")))
-            prop = e.join(cur.withColumnRenamed("node", "v").withColumnRenamed("parent", "lv"), "v").groupBy("u").agg(
-                F.min("lv").alias("m")
-            )
-            nxt = cur.join(prop.withColumnRenamed("u", "node"), "node", "left").select(
-                "node", F.least("parent", F.coalesce("m", "parent")).alias("parent")
-            )
-            nxt = store.write(nxt, f"piece_q{q}_{step}")
-            if nxt.join(cur, ["node", "parent"], "left_anti").isEmpty():
-                cur = nxt
-                break
-            cur = nxt
-        biggest = cur.groupBy("parent").count().agg(F.max("count")).first()[0]
-        if biggest <= max_piece:
-            return cur.select(F.col("node").alias("id"), F.col("parent").alias("piece"))
-    raise ValueError("could not cut the spanning tree into pieces of bounded size")
-
+def hdbscan_labels(points: DataFrame, edges: DataFrame, store: Store, min_cluster_size: int = 10) -> DataFrame:
+    """(id, label) for every point; edges are the mutual reachability tree.
 
-def hdbscan_labels(points: DataFrame, edges: DataFrame, store: Store, min_cluster_size: int = 10,
-                   max_piece: int = 200_000) -> DataFrame:
-    """(id, label) for every point; edges are the mutual reachability tree."""
-    ids = points.select(F.col("id").cast("long").alias("id"))
-    piece = store.write(_pieces(edges, ids, store, max_piece), "hdbscan_pieces")
-    with_piece = edges.join(piece.withColumnRenamed("id", "u"), "u")
-    items = ids.join(piece, "id").select("piece", "id", F.lit(None).cast("long").alias("u"),
-                                         F.lit(None).cast("long").alias("v"), F.lit(None).cast("double").alias("w"))
-    links = with_piece.select("piece", F.lit(None).cast("long").alias("id"), "u", "v", "w")
-    both = items.unionByName(links)
+    Clusters are numbered by their smallest member id. The tree is built by Spark
+    jobs, but choosing clusters needs the whole tree at once: one task holds its
+    edges, about 100 bytes a point.
+    """
+    items = points.select(F.col("id").cast("long").alias("id"), F.lit(None).cast("long").alias("u"),
+                          F.lit(None).cast("long").alias("v"), F.lit(None).cast("double").alias("w"))
+    links = edges.select(F.lit(None).cast("long").alias("id"), "u", "v", "w")
 
-    def label_piece(pdf: pd.DataFrame) -> pd.DataFrame:
+    def label(pdf: pd.DataFrame) -> pd.DataFrame:
         pts = pdf[pdf["id"].notna()]["id"].to_numpy(dtype=np.int64)
         e = pdf[pdf["u"].notna()]
         lab = hdbscan_from_tree(pts, e["u"].to_numpy(dtype=np.int64), e["v"].to_numpy(dtype=np.int64),
                                 e["w"].to_numpy(dtype=float), min_cluster_size)
-        return pd.DataFrame({"piece": pdf["piece"].iloc[0], "id": pts, "local": lab})
-
-    local = both.groupBy("piece").applyInPandas(label_piece, "piece long, id long, local long")
-    local = store.write(local, "hdbscan_local")
-    firsts = (
-        local.filter(F.col("local") >= 0)
-        .groupBy("piece", "local")
-        .agg(F.min("id").alias("first"))
-    )
-    from pyspark.sql import Window
+        return pd.DataFrame({"id": pts, "label": lab})
 
-    numbered = firsts.withColumn("label", (F.row_number().over(Window.orderBy("first")) - 1).cast("long"))
-    return local.join(numbered, ["piece", "local"], "left").select(
-        "id", F.coalesce("label", F.lit(-1).cast("long")).alias("label")
-    )
+    return store.write(items.unionByName(links).groupBy().applyInPandas(label, "id long, label long"), "hdbscan_labels")

@@ -66,10 +66,9 @@ def fuzzy_best_match(leftover_voters: DataFrame, leftover_addresses: DataFrame,
     pairs = triples.join(cands, ["vf_street_no", "vf_zip5"], "inner").filter(
         fuzzy.length_bound(F.col("_cand"), F.col("vf_street_address")) >= F.lit(cutoff - 1e-12)
     )
-    scored = pairs.withColumn("_rank", fuzzy.ratio(F.col("_cand"), F.col("vf_street_address"))).filter(
-        F.col("_rank") >= F.lit(cutoff)
-    )
+    scored = pairs.withColumn("_rank", fuzzy.ratio(F.col("_cand"), F.col("vf_street_address")))
     best = scored.groupBy(*TRIPLE).agg(F.max(F.struct("_rank", "_cand")).alias("_best"))
+    best = best.filter(F.col("_best._rank") >= F.lit(cutoff))
     best = best.select(*TRIPLE, F.col("_best._cand").alias("fuzzy_match")).withColumn(
         "fuzzy_score", fuzzy.ratio(F.col("vf_street_address"), F.col("fuzzy_match"))
     )

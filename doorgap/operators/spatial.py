@@ -289,7 +289,8 @@ def within_distance_flag(
 
     Cells have the side of the radius; the other side is reduced to distinct
     points (coincident points shuffle once), replicated to its 3 x 3 block,
-    and semi-joined on the cell key, so each input row stays one row.
+    and semi-joined on the cell key. The distance join runs once, on distinct
+    places; rows then take the flag of their place.
     """
     r = float(radius)
     o = (
@@ -302,21 +303,17 @@ def within_distance_flag(
         "_oy",
         F.explode(neighbours(F.floor(F.col("_ox") / r), F.floor(F.col("_oy") / r))).alias("_c"),
     ).select("_ox", "_oy", F.col("_c.cx").alias("_cx"), F.col("_c.cy").alias("_cy"))
-    p = points.withColumn("_cx", F.floor(F.col(x) / r)).withColumn("_cy", F.floor(F.col(y) / r))
-    dx = F.col(x) - F.col("_ox")
-    dy = F.col(y) - F.col("_oy")
-    hit = p.alias("p").join(
-        o,
-        (p["_cx"] == o["_cx"]) & (p["_cy"] == o["_cy"]) & (dx * dx + dy * dy <= F.lit(r * r)),
-        "left_semi",
-    )
-    flagged = hit.drop("_cx", "_cy").withColumn(out, F.lit(1))
-    unflagged = (
-        p.join(o, (p["_cx"] == o["_cx"]) & (p["_cy"] == o["_cy"]) & (dx * dx + dy * dy <= F.lit(r * r)), "left_anti")
-        .drop("_cx", "_cy")
-        .withColumn(out, F.lit(0))
+    p = (
+        points.select(F.col(x).alias("_px"), F.col(y).alias("_py"))
+        .distinct()
+        .withColumn("_cx", F.floor(F.col("_px") / r))
+        .withColumn("_cy", F.floor(F.col("_py") / r))
     )
-    return flagged.unionByName(unflagged)
+    dx, dy = F.col("_px") - F.col("_ox"), F.col("_py") - F.col("_oy")
+    near = (p["_cx"] == o["_cx"]) & (p["_cy"] == o["_cy"]) & (dx * dx + dy * dy <= F.lit(r * r))
+    hit = p.join(o, near, "left_semi").select("_px", "_py", F.lit(1).alias(out))
+    at = (points[x] == hit["_px"]) & (points[y] == hit["_py"])
+    return points.join(hit, at, "left").drop("_px", "_py").withColumn(out, F.coalesce(F.col(out), F.lit(0)))
 
 
 def _extent_span(*frames: tuple[DataFrame, str, str]) -> float | None:

@@ -90,6 +90,6 @@ def postcode_labels(points: DataFrame, hash_col: str = "hash") -> DataFrame:
         .dropDuplicates([hash_col])
         .select(
             hash_col,
-            F.when(pc.rlike("^[0-9]{5}$"), pc.cast("long")).otherwise(F.lit(-1)).alias("label"),
+            F.when(pc.rlike(r"^[0-9]{5}\z"), pc.cast("long")).otherwise(F.lit(-1)).alias("label"),
         )
     )

@@ -149,7 +149,7 @@ def voter_roll_problems(spark: SparkSession, folder: str) -> DataFrame:
     v = v.join(codes, v["county_name"] == codes["_known"], "left")
     checks = [
         ("unknown_county", F.col("_known").isNull(), "county_name"),
-        ("zip_not_5_digits", ~blank("zip5").rlike("^[0-9]{5}$"), "zip5"),
+        ("zip_not_5_digits", ~blank("zip5").rlike(r"^[0-9]{5}\z"), "zip5"),
         ("blank_street_no", blank("street_no") == "", "street_no"),
         ("blank_precinct", blank("precinct_name") == "", "precinct_name"),
         ("long_precinct", F.length(blank("precinct_name")) > 4, "precinct_name"),
@@ -547,9 +547,9 @@ def upsert_address_files(spark: SparkSession, folder: str, cutoff: str = "2026-0
     return read_prepared(store)
 
 
-def _cluster_inputs(job: LinkageJob, k: int):
-    """Final homes with a point, a stable long id and their core distance."""
-    homes = reports.home_points(job).select("oa_street_address", "oa_lon", "oa_lat")
+def _cluster_inputs(job: LinkageJob, k: int, homes: DataFrame) -> DataFrame:
+    """``homes`` that have a point, with a long id and their core distance."""
+    homes = homes.filter("oa_lon is not null and oa_lat is not null").select("oa_street_address", "oa_lon", "oa_lat")
     homes = job.store.write(homes.withColumn("id", F.monotonically_increasing_id()), "cluster_homes")
     cores = spatial.kth_nearest_distance(
         homes, "oa_street_address", "oa_lon", "oa_lat", homes, "oa_lon", "oa_lat", k=k, store=job.store,
@@ -563,7 +563,7 @@ def mutual_reachability_tree_weight(spark: SparkSession, folder: str, k: int = 1
     from doorgap.operators.cluster import mutual_reachability_mst
 
     job = _job(spark, folder)
-    pts = _cluster_inputs(job, k)
+    pts = _cluster_inputs(job, k, job.eligible)
     n = pts.count()
     has_core = pts.filter(F.col("core").isNotNull()).count() == n and n > 0
     if not has_core:
@@ -577,10 +577,10 @@ def mutual_reachability_tree_weight(spark: SparkSession, folder: str, k: int = 1
 
 
 def _labelled_homes(job: LinkageJob, k: int, min_cluster_size: int) -> DataFrame:
-    """Eligible homes with HDBSCAN labels (all noise when there are fewer than k homes)."""
+    """Final homes, which have a precinct, with HDBSCAN labels (all noise when there are fewer than k homes)."""
     from doorgap.operators.cluster import hdbscan_labels, mutual_reachability_mst
 
-    pts = _cluster_inputs(job, k)
+    pts = _cluster_inputs(job, k, job.run())
     if pts.filter(F.col("core").isNull()).limit(1).count() > 0:
         return pts.select("oa_street_address", "oa_lon", "oa_lat", F.lit(-1).cast("long").alias("hdb_labels"))
     edges = mutual_reachability_mst(pts, job.store, "id", "oa_lon", "oa_lat", "core")
