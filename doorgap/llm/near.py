@@ -13,9 +13,11 @@ a pair meets in at least one entry.
 
 Copies are merged first: one document stands for all with the same set. In an index
 entry each document is first compared with the smallest one; that links a group of
-near copies without comparing all of them with each other. Documents of one entry
-that are still in different components are then compared pair by pair. Every link is
-confirmed on full sets.
+near copies without comparing all of them with each other. Entries whose documents are
+still in different components are merged by that smallest document into neighbourhoods.
+Their full sets are packed in blocks of bounded size, and each two blocks of one
+neighbourhood meet in one task, which returns only links that join components. Every
+link is confirmed on full sets.
 
 Documents without words are linked with nothing, and so are rows without a doc_id,
 whose component is null. Rows that share a doc_id count as one document. Other
@@ -39,6 +41,8 @@ from doorgap.sources.store import Store
 
 SHINGLE_WORDS = 5
 PLACES, CHUNK_PLACES, MOST_DIFFERENT = 64, 4, 31
+#: Shingles that a block of a neighbourhood holds, about; a document counts as 128 more than it has.
+BLOCK_SHINGLES = 1 << 18
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _FACTORS = np.random.default_rng(64).integers(0, 1 << 63, PLACES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -91,9 +95,7 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for i in range(CHUNK_PLACES):
                     if i != out:
                         key = key << 16 | signs[:, at + i]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(key), batch["doc"], batch["n_shingles"]], ["entry", "doc", "n"]
-                )
+                yield pa.RecordBatch.from_arrays([pa.array(key), batch["doc"]], ["entry", "doc"])
 
 
 def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,7 +118,7 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["a"].filter(keep), batch["b"].filter(keep)], ["a", "b"])
 
 
-def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame, store: Store, name: str) -> DataFrame:
+def _star_links(pairs: DataFrame, classes: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
     """Those of the candidate ``pairs`` (a, b) whose full sets are similar enough."""
     signs = classes.select("doc", "signature")
     near = store.write(
@@ -124,17 +126,73 @@ def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame, store: Store,
         .join(signs.toDF("a", "sa"), "a")
         .join(signs.toDF("b", "sb"), "b")
         .mapInArrow(_close, "a long, b long"),
-        f"{name}-near",
+        "stars-near",
     )
     wanted = near.select("a").union(near.select("b")).distinct().toDF("doc_id")
-    held = store.write(texts.join(wanted, "doc_id", "left_semi"), f"{name}-texts")
+    held = store.write(texts.join(wanted, "doc_id", "left_semi"), "stars-texts")
     return store.write(
         near.join(held.toDF("a", "ta"), "a").join(held.toDF("b", "tb"), "b").mapInArrow(_confirm, "a long, b long"),
-        f"{name}-links",
+        "stars-links",
     )
 
 
-def near_duplicates(docs: DataFrame, store: Store) -> DataFrame:
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hashes = WordHashes()
+    for batch in batches:
+        sets = [shingle_set(hashes.of(t.as_py())).tobytes() for t in batch["text"]]
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sets, pa.binary())], ["doc", "shingles"])
+
+
+def joining_links(docs: np.ndarray, component: np.ndarray, sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
+    """Links between ``docs`` that join two components, each of which counts as one from then on.
+
+    A document is compared with those that have as many shingles or up to a third more;
+    others can't be similar enough.
+    """
+    order = np.argsort([len(s) for s in sets], kind="stable")
+    docs, component, sizes = docs[order], component[order].copy(), np.array([len(sets[i]) for i in order])
+    names, codes = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)
+    starts, own = np.concatenate([[0], np.cumsum(sizes)]), np.zeros(len(names), np.uint8)
+    for i, end in enumerate(np.searchsorted(sizes, sizes * 4 // 3, "right")):
+        others = np.flatnonzero(component[i + 1 : end] != component[i])
+        if not len(others):
+            continue
+        first, end = i + 1 + others[0], i + 2 + others[-1]
+        mine = codes[starts[i] : starts[i + 1]]
+        own[mine] = 1
+        shared = np.add.reduceat(own[codes[starts[first] : starts[end]]], starts[first:end] - starts[first], dtype=np.int64)
+        own[mine] = 0
+        for j in first + np.flatnonzero(100 * shared >= 75 * (sizes[i] + sizes[first:end] - shared)):
+            if component[j] != component[i]:
+                yield docs[i], docs[j]
+                component[component == component[j]] = component[i]
+
+
+def _join_blocks(group: pa.Table) -> pa.Table:
+    sets = [np.frombuffer(s.as_py(), np.uint64) for s in group["shingles"]]
+    links = list(joining_links(group["doc"].to_numpy(), group["component"].to_numpy(), sets))
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def _neighbour_links(members: DataFrame, texts: DataFrame, store: Store, block: int) -> DataFrame:
+    """Links between the components of each neighbourhood; ``members`` has first, doc and component."""
+    wanted = members.select(F.col("doc").alias("doc_id")).distinct()
+    sets = texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "doc long, shingles binary")
+    sets = store.write(sets.where("length(shingles) > 0").distinct(), "sets")
+    sizes = sets.select("doc", F.expr("length(shingles) div 8 + 128").alias("size"))
+    blocks = members.join(sizes, "doc").groupBy("first").agg(F.ceil(F.sum("size") / block).alias("blocks"))
+    dealt = (
+        members.join(blocks, "first")
+        .withColumn("own", F.expr("pmod(xxhash64(doc), blocks)"))
+        .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+        .where("own != other or blocks = 1")
+        .select("first", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "doc", "component")
+    )
+    met = dealt.join(sets, "doc").groupBy("first", "x", "y").applyInArrow(_join_blocks, "a long, b long")
+    return store.write(met, "neighbour-links")
+
+
+def near_duplicates(docs: DataFrame, store: Store, block: int = BLOCK_SHINGLES) -> DataFrame:
     """doc_id, n_shingles, component_id (smallest doc_id that links lead to) and kept (it is that document)."""
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     signed = store.write(
@@ -146,25 +204,20 @@ def near_duplicates(docs: DataFrame, store: Store) -> DataFrame:
         .agg(F.min("doc_id").alias("doc")),
         "classes",
     )
-    index = classes.select("doc", "n_shingles", "signature").mapInArrow(_index, "entry long, doc long, n long")
+    index = classes.select("doc", "signature").mapInArrow(_index, "entry long, doc long")
     first = index.groupBy("entry").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
     shared = store.write(index.join(first.select("entry", "first"), "entry"), "shared-entries")
 
-    stars = _links(
-        shared.where("doc > first").select(F.col("first").alias("a"), F.col("doc").alias("b")), classes, texts, store, "stars"
+    stars = _star_links(
+        shared.where("doc > first").select(F.col("first").alias("a"), F.col("doc").alias("b")), classes, texts, store
     )
     joined = components(stars, store, "star-components")
     placed = shared.join(joined, shared.doc == joined.node, "left").select(
-        "entry", "doc", "n", F.coalesce("component", "doc").alias("component")
+        "entry", "first", "doc", F.coalesce("component", "doc").alias("component")
     )
     mixed = placed.groupBy("entry").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    open_entries = store.write(placed.join(mixed.select("entry"), "entry", "left_semi"), "open-entries")
-    a, b = open_entries.alias("a"), open_entries.alias("b")
-    rest = a.join(
-        b,
-        F.expr("a.entry = b.entry and a.component < b.component and 4 * a.n >= 3 * b.n and 4 * b.n >= 3 * a.n"),
-    ).select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b"))
-    links = stars.union(_links(rest, classes, texts, store, "rest"))
+    members = placed.join(mixed.select("entry"), "entry", "left_semi").select("first", "doc", "component").distinct()
+    links = stars.union(_neighbour_links(store.write(members, "neighbourhoods"), texts, store, block))
     whole = components(links, store, "components")
 
     members = classes.join(whole, classes.doc == whole.node, "left").select(
