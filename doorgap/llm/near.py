@@ -107,18 +107,17 @@ def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = WordHashes()
     for batch in batches:
         linked = []
-        for ta, tb in zip(batch["ta"], batch["tb"], strict=True):
-            a, b = (shingle_set(hashes.of(t.as_py())) for t in (ta, tb))
+        for sa, sb in zip(batch["sa"], batch["sb"], strict=True):
+            a, b = (np.frombuffer(s.as_py(), np.uint64) for s in (sa, sb))
             shared = len(np.intersect1d(a, b, assume_unique=True))
             linked.append(100 * shared >= 75 * (len(a) + len(b) - shared))
         keep = pa.array(linked, pa.bool_())
         yield pa.RecordBatch.from_arrays([batch["a"].filter(keep), batch["b"].filter(keep)], ["a", "b"])
 
 
-def _star_links(pairs: DataFrame, classes: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
+def _star_links(pairs: DataFrame, classes: DataFrame, sets: DataFrame, store: Store) -> DataFrame:
     """Those of the candidate ``pairs`` (a, b) whose full sets are similar enough."""
     signs = classes.select("doc", "signature")
     near = store.write(
@@ -128,10 +127,8 @@ def _star_links(pairs: DataFrame, classes: DataFrame, texts: DataFrame, store: S
         .mapInArrow(_close, "a long, b long"),
         "stars-near",
     )
-    wanted = near.select("a").union(near.select("b")).distinct().toDF("doc_id")
-    held = store.write(texts.join(wanted, "doc_id", "left_semi"), "stars-texts")
     return store.write(
-        near.join(held.toDF("a", "ta"), "a").join(held.toDF("b", "tb"), "b").mapInArrow(_confirm, "a long, b long"),
+        near.join(sets.toDF("a", "sa"), "a").join(sets.toDF("b", "sb"), "b").mapInArrow(_confirm, "a long, b long"),
         "stars-links",
     )
 
@@ -174,11 +171,8 @@ def _join_blocks(group: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
-def _neighbour_links(members: DataFrame, texts: DataFrame, store: Store, block: int) -> DataFrame:
+def _neighbour_links(members: DataFrame, sets: DataFrame, store: Store, block: int) -> DataFrame:
     """Links between the components of each neighbourhood; ``members`` has first, doc and component."""
-    wanted = members.select(F.col("doc").alias("doc_id")).distinct()
-    sets = texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "doc long, shingles binary")
-    sets = store.write(sets.where("length(shingles) > 0").distinct(), "sets")
     sizes = sets.select("doc", F.expr("length(shingles) div 8 + 128").alias("size"))
     blocks = members.join(sizes, "doc").groupBy("first").agg(F.ceil(F.sum("size") / block).alias("blocks"))
     dealt = (
@@ -208,8 +202,12 @@ def near_duplicates(docs: DataFrame, store: Store, block: int = BLOCK_SHINGLES)
     first = index.groupBy("entry").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
     shared = store.write(index.join(first.select("entry", "first"), "entry"), "shared-entries")
 
+    met = shared.select(F.col("doc").alias("doc_id")).distinct()
+    sets = texts.join(met, "doc_id", "left_semi").mapInArrow(_sets, "doc long, shingles binary")
+    sets = store.write(sets.where("length(shingles) > 0").distinct(), "sets")
+
     stars = _star_links(
-        shared.where("doc > first").select(F.col("first").alias("a"), F.col("doc").alias("b")), classes, texts, store
+        shared.where("doc > first").select(F.col("first").alias("a"), F.col("doc").alias("b")), classes, sets, store
     )
     joined = components(stars, store, "star-components")
     placed = shared.join(joined, shared.doc == joined.node, "left").select(
@@ -217,7 +215,7 @@ def near_duplicates(docs: DataFrame, store: Store, block: int = BLOCK_SHINGLES)
     )
     mixed = placed.groupBy("entry").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     members = placed.join(mixed.select("entry"), "entry", "left_semi").select("first", "doc", "component").distinct()
-    links = stars.union(_neighbour_links(store.write(members, "neighbourhoods"), texts, store, block))
+    links = stars.union(_neighbour_links(store.write(members, "neighbourhoods"), sets, store, block))
     whole = components(links, store, "components")
 
     members = classes.join(whole, classes.doc == whole.node, "left").select(
