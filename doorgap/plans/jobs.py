@@ -17,6 +17,7 @@ from doorgap.operators import linkage as link
 from doorgap.plans import prepare, reports
 from doorgap.plans.linkage import CHOSEN_DISTRICTS, LinkageJob, assign_precinct, clip_to_districts, select_districts
 from doorgap.sources import exports
+from doorgap.sources.shapefiles import parse_shapefiles
 from doorgap.sources.store import Store
 from doorgap.sources.tables import VOTER_COLUMNS, Tables, stage_raw_addresses, stage_raw_voters
 
@@ -66,6 +67,19 @@ def load_boundaries(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def load_shapefiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered polygon shapefiles with their attributes, in EPSG:4326, one stored table per shapefile.
+
+    Files that cannot be read are listed with the problem in the table ``unreadable_shapefiles`` beside them.
+    """
+    store = Store.fresh(spark, "shapefiles")
+    parsed = store.write(parse_shapefiles(Tables(spark, folder).boundary_files()), "parsed_shapefiles")
+    store.write(parsed.where("problem is not null").select("layer_file", "problem"), "unreadable_shapefiles")
+    shapes = parsed.where("problem is null").drop("problem")
+    shapes.write.partitionBy("layer_file").parquet(store.path("shapefile_boundaries"))
+    return spark.read.schema(shapes.schema).parquet(store.path("shapefile_boundaries")).select(*shapes.columns)
+
+
 def export_wkt(spark: SparkSession, folder: str) -> DataFrame:
     """ZIP area geometries as EWKT text, also written as text files."""
     zips = Tables(spark, folder).zip_areas()

@@ -46,6 +46,7 @@ ZIP_SCHEMA = (
 DISTRICT_SCHEMA = f"geoid string, statefp string, cd115fp string, namelsad string, aland long, geom {GEOM}"
 PRECINCT_SCHEMA = f"cntyvtd string, cnty string, vtd string, cntykey long, vtdkey long, geom {GEOM}"
 COUNTY_SCHEMA = "county_name string, county_code string"
+BOUNDARY_FILES_SCHEMA = "layer_file string, shp binary, shx binary, dbf binary, prj binary"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -187,3 +188,6 @@ class Tables:
 
     def county_codes(self) -> DataFrame:
         return _parquet(self.spark, self.path("county_codes"), COUNTY_SCHEMA)
+
+    def boundary_files(self) -> DataFrame:
+        return _parquet(self.spark, self.path("boundary_files"), BOUNDARY_FILES_SCHEMA)
