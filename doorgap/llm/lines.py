@@ -10,11 +10,14 @@ Most lines have no near partner, and a changed word leaves one half of a line as
 was. So only lines that share a half with another line emit their variants.
 
 A line goes if the same or a near line stands earlier, by doc_id, then line number.
+Lines are the same if their words are. Lines of fewer than five words (headings, list
+marks, and any text without spaces) go as repeats only, since one word changed there
+makes another line. Blank lines always stay.
+
 All copies of a line are merged before lines are compared, and in each key a line is
 compared with the earliest one only, so frequent lines cost no more than others.
 Variants first meet by a sum over neighbouring words, which is cheap to change by one
 word; those that meet are keyed by all their words.
-Lines of fewer than five words (headings, list marks, blanks) always stay.
 
 A null text stays null. Null ids come first. A document keeps its row even if no line
 is left. Equal rows are one document; other columns pass through.
@@ -28,6 +31,7 @@ from pyspark.sql import functions as F
 from doorgap.llm.common import numbered, table
 from doorgap.sources.store import Store
 
+#: Words a line needs to be compared with lines that differ in one word.
 LEAST_WORDS = 5
 
 
@@ -130,14 +134,14 @@ def repeated_lines(docs: DataFrame, store: Store) -> DataFrame:
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
     lines = (
         docs.select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        .where(F.col("line").rlike(r"(?U)\S"))
         .select("doc_id", "version", "line_no", split_words("line").alias("words"))
         .withColumn("n", F.size("words"))
-        .where(f"n >= {LEAST_WORDS}")
     )
     seen = store.write(
         lines.select(
             "doc_id", "version", "line_no", F.xxhash64("words").alias("h"), F.hash("words").alias("g"),
-            F.expr(f"array({HALVES})").alias("halves"),
+            F.expr(f"if(n >= {LEAST_WORDS}, array({HALVES}), null)").alias("halves"),
         ),
         "lines",
     )
