@@ -6,14 +6,18 @@ seen after that word, in proportion to their own probability. The backoff weight
 each word is computed from all pairs it starts, so the probabilities of what may follow
 it add up to one.
 
-The 65,533 most frequent words at most have pairs of their own. All other words share
-one entry there, and each takes its part of that entry by its own count, so every word
-of the corpus has a probability of its own, and unseen words share one.
+Every word of the corpus has pairs and a probability of its own, and unseen words share
+one probability. Words are numbered from the most frequent on, so a number tells how
+frequent its word is, and takes few bytes. Pairs are told apart by a 64-bit hash of both.
 
-Documents are turned into requests (which pair or rare word, how often, by which
-document), packed as numpy arrays and dealt out by word pair. There they meet the
-counts, partial sums go back to the documents, and no pair or word needs more than one
-entry for each document that has it.
+Every task knows the most frequent words with their backoff weights. Their pairs are dealt
+out one by one, as a single task couldn't hold all pairs of a very common word. All pairs
+that start with another, rarer word are in one bucket, where its weight is computed.
+
+Documents are read in slices. Each slice asks for the numbers of its rare words, then turns
+into requests (which pair, how often, by which document), packed as numpy arrays and dealt
+out by bucket. There they meet the counts, partial sums go back to the documents, and no
+pair needs more than one entry for each document that has it.
 
 Tokens are words between ASCII white space, with A-Z in lower case, and an end after the
 last word. A null text counts as empty and has the end alone. Repeated rows are scored
@@ -32,13 +36,14 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorgap.llm.common import table
+from doorgap.llm.common import numbered, table
 from doorgap.llm.words import WordHashes
 from doorgap.sources.store import Store
 
-#: Entries of the pair tables: text start, text end, any rare word; frequent words follow.
-START, END, RARE, FIRST_WORD = 0, 1, 2, 3
-ENTRIES = 1 << 16
+#: Codes of text start and text end; words follow, the most frequent first, and last any unseen word.
+START, END, FIRST_WORD = 0, 1, 2
+#: Words at most that every task knows. Scores don't depend on it.
+FREQUENT = 1 << 16
 #: Counts above this are taken as they are.
 DISCOUNTED = 5
 #: Training tokens for which there is one bucket of the pair tables, and the fewest buckets.
@@ -58,6 +63,15 @@ def _unpack(data: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(data), kind)
 
 
+def _pack_codes(codes: np.ndarray) -> bytes:
+    """Byte by byte, as the upper bytes of most codes are zero."""
+    return _pack(codes.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+
+
+def _unpack_codes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(_unpack(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+
+
 def _packed(rows: list[tuple]) -> pa.RecordBatch:
     kinds = (pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary())
     columns = list(zip(*rows, strict=True)) or [[]] * 6
@@ -74,45 +88,58 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Vocabulary:
-    """Frequent words with their entries and the corpus's totals."""
-
-    def __init__(self, words: np.ndarray, counts: np.ndarray, ends: int, tokens: int, distinct: int) -> None:
-        order = np.argsort(words)
-        self.words, counts = words[order], counts[order].astype(float)
-        self.tokens, self.distinct = tokens, distinct
-        self.total = tokens + 0.5 * (distinct + 1)
-        self.rare = tokens - ends - counts.sum() + 0.5 * (distinct - 1 - len(words) + 1)  # and one unseen word
-        self.single = np.zeros(ENTRIES)  # probability of each entry on its own
-        self.single[END], self.single[RARE] = (ends + 0.5) / self.total, self.rare / self.total
-        self.single[FIRST_WORD : FIRST_WORD + len(counts)] = (counts + 0.5) / self.total
-        self.seen_end = ends > 0
-
-    def entries(self, words: np.ndarray) -> np.ndarray:
+    """The most frequent words in order, and how frequent the word of each code is."""
+
+    def __init__(self, frequent: np.ndarray, by_times: list[tuple[int, int]], ends: int) -> None:
+        """``by_times``: how many words were seen how often, as (times, words) from the highest count down."""
+        times, words = np.array(by_times, np.int64).reshape(-1, 2).T
+        self.order = np.argsort(frequent)
+        self.words, self.shared = frequent[self.order], FIRST_WORD + len(frequent)
+        self.tokens, self.unseen, self.seen_end = int((times * words).sum()) + ends, FIRST_WORD + int(words.sum()), ends > 0
+        total = self.tokens + 0.5 * (words.sum() + self.seen_end + 1)  # and one unseen word
+        self.starts = np.r_[START, END, FIRST_WORD, FIRST_WORD + np.cumsum(words)].astype(np.uint64)
+        self.level = np.r_[0, (np.r_[ends, times, 0] + 0.5) / total]
+
+    def single(self, codes: np.ndarray) -> np.ndarray:
+        """Probability of each code on its own."""
+        return self.level[np.searchsorted(self.starts, codes, "right") - 1]
+
+    def codes(self, words: np.ndarray) -> np.ndarray:
+        """Codes of frequent words, and 0 for others."""
         if not len(self.words):
-            return np.full(len(words), RARE)
+            return np.zeros(len(words), np.int64)
         at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return np.where(self.words[at] == words, at + FIRST_WORD, RARE)
+        return np.where(self.words[at] == words, self.order[at] + FIRST_WORD, 0)
 
 
 def _buckets(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)).astype(np.int64) % buckets
 
 
-def _grouped(keys: np.ndarray, docs: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Distinct (key, document) with their number, by bucket and in order of key."""
-    known, place = np.unique(keys, return_inverse=True)
-    both, n = np.unique(place << 32 | docs, return_counts=True)
-    keys, docs = known[both >> 32], both & 0xFFFFFFFF
-    bucket = _buckets(keys, buckets)
+def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One 64-bit hash of both codes."""
+    x = (first + np.uint64(1)) * np.uint64(0xBF58476D1CE4E5B9)
+    x = ((x ^ (x >> np.uint64(31))) + second) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(32))
+
+
+def _by_bucket(bucket: np.ndarray) -> list[np.ndarray]:
+    """Places of each bucket's values, in order."""
     order = np.argsort(bucket, kind="stable")
-    for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
-        if len(part):
-            yield int(bucket[part[0]]), keys[part], docs[part], n[part]
+    return [p for p in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(p)]
+
+
+def _grouped(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Where each distinct key stands first, and distinct (key, document) in order of key with their number."""
+    _, at, place = np.unique(keys, return_index=True, return_inverse=True)
+    both, n = np.unique(place << 32 | docs, return_counts=True)
+    return at, both >> 32, both & 0xFFFFFFFF, n
 
 
 #: Kinds of packed rows, in the order in which a task needs those of one bucket or batch.
-WORD_COUNTS, PAIR_COUNTS, PAIR_REQUESTS, WORD_REQUESTS = range(4)
-DOCUMENTS, SUMS = range(2)
+WORD_CODES, WORD_REQUESTS = range(2)
+PAIR_COUNTS, PAIR_REQUESTS = range(2)
+DOCUMENTS, CODES, SUMS = range(3)
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int | None], list[bool], list[bytes]]]:
@@ -130,71 +157,124 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int | None
         yield ids, held_out, texts
 
 
-def _request(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Requests of a slice of documents: pairs (which, by which document, how often), rare words, and the slice itself.
+def _read(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Slices of documents as codes, and the rare words whose codes they lack.
 
-    A document's number there is doubled, and odd if the document trains.
+    Until those are known, the slice's rare words are numbered from the last frequent word on.
     """
     hashes = WordHashes()
-    known = np.log10(np.where(vocabulary.single > 0, vocabulary.single, 1))
     for number, (ids, held, texts) in enumerate(_slices(batches)):
         at = TaskContext.get().partitionId() << 32 | number
         found = [hashes.of(t) for t in texts]
         lengths = np.array([len(t) + 1 for t in found], np.int64)
         words = np.concatenate(found)
-        ends = np.cumsum(lengths) - 1
-        inside = np.ones(ends[-1] + 1, bool)
-        inside[ends] = False
-        entry = np.full(len(inside), END)
-        entry[inside] = vocabulary.entries(words)
-        before = np.r_[START, entry[:-1]]
-        before[np.r_[0, ends[:-1] + 1]] = START
-        doc = np.repeat(np.arange(len(ids)), lengths)
-        trains = ~np.array(held, bool)
-
-        rows = [
-            (b, PAIR_REQUESTS, at, _pack(np.diff(k, prepend=0).astype("<u4")), _pack(d.astype("<u4")), _pack(n.astype("<u4")))
-            for b, k, d, n in _grouped(before << 16 | entry, doc << 1 | trains[doc], buckets)
-        ]
-        rare = entry[inside] == RARE
-        rows += [
-            (b, WORD_REQUESTS, at, _pack(k), _pack(d.astype("<u4")), _pack(n.astype("<u4")))
-            for b, k, d, n in _grouped(words[rare], doc[inside][rare], buckets)
-        ]
-        common = entry != RARE
-        base = np.bincount(doc[common], known[entry[common]], len(ids))
-        seen = np.bincount(doc[common & (inside | vocabulary.seen_end)], minlength=len(ids))
+        inside = np.ones(lengths.sum(), bool)
+        inside[np.cumsum(lengths) - 1] = False
+        own = vocabulary.codes(words)
+        rare, place = np.unique(words[own == 0], return_inverse=True)
+        own[own == 0] = place + vocabulary.shared
+        codes = np.full(len(inside), END, np.uint64)
+        codes[inside] = own
         about = np.array([[i or 0 for i in ids], [i is not None for i in ids], held, lengths], np.int64)
-        rows.append((-1, DOCUMENTS, at, _pack(np.stack([base, seen])), _pack(about), None))
+        bucket = _buckets(rare, buckets)
+        yield _packed(
+            [(-1, DOCUMENTS, at, _pack_codes(codes), _pack(about), None)]
+            + [(int(bucket[p[0]]), WORD_REQUESTS, at, _pack(rare[p]), _pack(p), None) for p in _by_bucket(bucket)]
+        )
+
+
+def _find_codes(batches: Iterator[pa.RecordBatch], unseen: int) -> Iterator[pa.RecordBatch]:
+    """Codes of the rare words that slices ask for; those of one bucket come first."""
+    bucket, parts, known = None, [], None
+    for batch in batches:
+        rows = []
+        for r in batch.to_pylist():
+            if r["bucket"] != bucket:
+                bucket, parts, known = r["bucket"], [], None
+            if r["kind"] == WORD_CODES:
+                parts.append((_unpack(r["a"], np.uint64), _unpack(r["b"], np.int64)))
+                continue
+            if known is None:
+                words, codes = (np.concatenate(x) for x in zip((np.empty(0, np.uint64), np.empty(0, np.int64)), *parts, strict=True))
+                order = np.argsort(words)
+                known = words[order], codes[order]
+            codes = _values_of(_unpack(r["a"], np.uint64), *known, unseen).astype(np.uint64)
+            rows.append((-1, CODES, r["batch"], _pack_codes(codes), r["b"], None))
         yield _packed(rows)
 
 
+def _request(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Requests of each slice for its pairs (which, by which document, how often), and the slice itself without its words.
+
+    A document's number there is doubled, and odd if the document trains.
+    """
+    at, codes, about, found = None, None, None, []
+
+    def done() -> pa.RecordBatch:
+        own, shared = codes.copy(), vocabulary.shared
+        rare = own >= shared
+        if found:
+            full = np.empty(sum(len(p) for _, p in found), np.uint64)
+            for c, p in found:
+                full[p] = c
+            own[rare] = full[(own[rare] - np.uint64(shared)).astype(np.int64)]
+        lengths = about[3]
+        doc = np.repeat(np.arange(len(lengths)), lengths)
+        before = np.roll(own, 1)
+        before[np.cumsum(lengths) - lengths] = START
+        at_pair, place, docs, n = _grouped(_pair_keys(before, own), doc << 1 | (about[2] == 0)[doc])
+        first, second = before[at_pair], own[at_pair]
+        bucket = _buckets(np.where(first < shared, _pair_keys(first, second), first), buckets)[place]
+        rows = []
+        for p in _by_bucket(bucket):
+            pairs, runs = np.unique(place[p], return_counts=True)
+            both = _pack_codes(np.concatenate([first[pairs], second[pairs]]))
+            rows.append((int(bucket[p[0]]), PAIR_REQUESTS, at, both, _pack(np.stack([docs[p], n[p]]).astype("<u4")), _pack(runs.astype("<u4"))))
+        base = np.bincount(doc, np.log10(vocabulary.single(own)), len(lengths))
+        seen = np.bincount(doc[(own < vocabulary.unseen) & ((own != END) | vocabulary.seen_end)], minlength=len(lengths))
+        return _packed([*rows, (-1, DOCUMENTS, at, _pack(np.stack([base, seen])), _pack(about), None)])
+
+    for batch in batches:
+        for r in batch.to_pylist():
+            if r["kind"] == DOCUMENTS:
+                if at is not None:
+                    yield done()
+                at, codes, about, found = r["batch"], _unpack_codes(r["a"]), _unpack(r["b"], np.int64).reshape(4, -1), []
+            else:
+                found.append((_unpack_codes(r["a"]), _unpack(r["b"], np.int64)))
+    if at is not None:
+        yield done()
+
+
 def _training_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of the pairs in one batch's training documents."""
     for batch in batches:
         rows = []
         for r in batch.to_pylist():
-            keys, marked, n = np.cumsum(_unpack(r["a"], np.uint32), dtype=np.int64), _unpack(r["b"], np.uint32), _unpack(r["c"], np.uint32)
-            keys, n = _summed(keys[marked & 1 == 1], n[marked & 1 == 1])
-            rows.append((r["bucket"], PAIR_COUNTS, 0, _pack(np.diff(keys, prepend=0).astype("<u4")), _pack(n.astype("<u4")), None))
+            (first, second), (marked, n) = _unpack_codes(r["a"]).reshape(2, -1), _unpack(r["b"], np.uint32).reshape(2, -1)
+            place = np.repeat(np.arange(len(first)), _unpack(r["c"], np.uint32))
+            n = np.bincount(place, n * (marked & 1), len(first)).astype(np.int64)
+            rows.append((r["bucket"], PAIR_COUNTS, 0, _pack_codes(np.concatenate([first[n > 0], second[n > 0]])), _pack(n[n > 0]), None))
         yield _packed(rows)
 
 
-def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    found, place = np.unique(keys, return_inverse=True)
-    return found, np.bincount(place, n, len(found)).astype(np.int64)
+def _pairs_of(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First codes, second codes and counts."""
+    return *_unpack_codes(row["a"]).reshape(2, -1), _unpack(row["b"], np.int64)
 
 
 def _merge_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per bucket from its parts, which come together."""
+    """One row per bucket from its parts, which come together; pairs are in order of their keys."""
     bucket, held, size = None, [], 0
 
-    def merged() -> tuple[np.ndarray, np.ndarray]:
-        return _summed(*(np.concatenate(x) for x in zip(*held, strict=True)))
+    def merged() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        first, second, n = (np.concatenate(x) for x in zip(*held, strict=True))
+        _, at, place = np.unique(_pair_keys(first, second), return_index=True, return_inverse=True)
+        return first[at], second[at], np.bincount(place, n, len(at)).astype(np.int64)
 
     def row() -> pa.RecordBatch:
-        keys, n = merged()
-        return _packed([(bucket, PAIR_COUNTS, 0, _pack(keys), _pack(n), None)])
+        first, second, n = merged()
+        return _packed([(bucket, PAIR_COUNTS, 0, _pack_codes(np.concatenate([first, second])), _pack(n), None)])
 
     for batch in batches:
         for r in batch.to_pylist():
@@ -202,7 +282,7 @@ def _merge_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if held:
                     yield row()
                 bucket, held, size = r["bucket"], [], 0
-            held.append((np.cumsum(_unpack(r["a"], np.uint32), dtype=np.int64), _unpack(r["b"], np.uint32).astype(np.int64)))
+            held.append(_pairs_of(r))
             size += len(held[-1][0])
             if size > 4_000_000 and len(held) > 8:
                 held = [merged()]
@@ -229,15 +309,24 @@ def discounts(pairs_seen: dict[int, int]) -> np.ndarray:
     return keep
 
 
-def _contexts(batches: Iterator[pa.RecordBatch], keep: np.ndarray, single: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _sums_by_first(
+    first: np.ndarray, second: np.ndarray, n: np.ndarray, keep: np.ndarray, vocabulary: Vocabulary
+) -> tuple[np.ndarray, list[np.ndarray]]:
     """Of each first word: its pairs' counts, what they keep of them, and the single probabilities of the words seen."""
+    firsts, place = np.unique(first, return_inverse=True)
+    sums = (n, n * keep[np.minimum(n, DISCOUNTED + 1)], vocabulary.single(second))
+    return firsts, [np.bincount(place, x, len(firsts)) for x in sums]
+
+
+def _contexts(batches: Iterator[pa.RecordBatch], keep: np.ndarray, vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    """One bucket's sums for frequent first words."""
     for batch in batches:
         for r in batch.to_pylist():
-            keys, n = _unpack(r["a"], np.int64), _unpack(r["b"], np.int64)
-            first, place = np.unique(keys >> 16, return_inverse=True)
-            sums = (n, n * keep[np.minimum(n, DISCOUNTED + 1)], single[keys & 0xFFFF])
+            first, second, n = _pairs_of(r)
+            own = first < vocabulary.shared
+            firsts, sums = _sums_by_first(first[own], second[own], n[own], keep, vocabulary)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(first), *(pa.array(np.bincount(place, s, len(first))) for s in sums)], ["first", "total", "kept", "seen"]
+                [pa.array(firsts.view(np.int64)), *(pa.array(x.astype(float)) for x in sums)], ["first", "total", "kept", "seen"]
             )
 
 
@@ -252,53 +341,55 @@ def normalised(total: np.ndarray, kept: np.ndarray, seen: np.ndarray) -> tuple[n
 
 
 class Model:
-    """What every task needs besides its buckets; bounded by the number of entries."""
+    """What every task needs besides its buckets; bounded by the number of frequent words."""
 
     def __init__(self, keep: np.ndarray, divisor: np.ndarray, weight: np.ndarray, vocabulary: Vocabulary) -> None:
         self.keep, self.divisor, self.weight = keep, divisor, weight
-        self.single, self.rare, self.total = vocabulary.single, vocabulary.rare, vocabulary.total
-
-    def probability(self, keys: np.ndarray, n: np.ndarray) -> np.ndarray:
-        """Of the second entry after the first; ``n`` is the pair's count, and pairs without one back off."""
-        first = keys >> 16
-        seen = n * self.keep[np.minimum(n, DISCOUNTED + 1)] / self.divisor[first]
-        return np.where(n > 0, seen, self.weight[first] * self.single[keys & 0xFFFF])
+        self.vocabulary = vocabulary
 
 
-def _counts_of(keys: np.ndarray, known: np.ndarray, n: np.ndarray) -> np.ndarray:
+def _values_of(keys: np.ndarray, known: np.ndarray, values: np.ndarray, other: float = 0) -> np.ndarray:
+    """Value of each key by the sorted keys ``known``."""
     if not len(known):
-        return np.zeros(len(keys), np.int64)
+        return np.full(len(keys), other, values.dtype)
     at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-    return np.where(known[at] == keys, n[at], 0)
+    return np.where(known[at] == keys, values[at], other)
+
+
+class Bucket:
+    """Pairs of one bucket, and the weights of the rare words that start some of them."""
+
+    def __init__(self, model: Model, first: np.ndarray, second: np.ndarray, n: np.ndarray) -> None:
+        self.model, self.keys, self.n = model, _pair_keys(first, second), n
+        own = first >= model.vocabulary.shared
+        self.firsts, sums = _sums_by_first(first[own], second[own], n[own], model.keep, model.vocabulary)
+        self.divisor, self.weight = normalised(*sums)
+
+    def probability(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """Of ``second`` after ``first``; pairs without a count back off."""
+        model, n = self.model, _values_of(_pair_keys(first, second), self.keys, self.n)
+        rare = first >= model.vocabulary.shared
+        frequent = np.where(rare, 0, first).astype(np.int64)
+        divisor = np.where(rare, _values_of(first, self.firsts, self.divisor, 1), model.divisor[frequent])
+        weight = np.where(rare, _values_of(first, self.firsts, self.weight, 1), model.weight[frequent])
+        seen = n * model.keep[np.minimum(n, DISCOUNTED + 1)] / divisor
+        return np.where(n > 0, seen, weight * model.vocabulary.single(second))
 
 
 def _answer(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
     """Partial sums of a batch's documents from one bucket, whose counts come before its requests."""
-    bucket, words, pairs = None, [], None
+    bucket, pairs = None, None
+    none = (np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.int64))
     for batch in batches:
         rows = []
         for r in batch.to_pylist():
             if r["bucket"] != bucket:
-                bucket, words, pairs = r["bucket"], [], (np.empty(0, np.int64),) * 2
-            if r["kind"] == PAIR_COUNTS:
-                pairs = _unpack(r["a"], np.int64), _unpack(r["b"], np.int64)
-            elif r["kind"] == WORD_COUNTS:
-                words.append((_unpack(r["a"], np.uint64), _unpack(r["b"], np.int64)))
-            else:
-                docs, n = _unpack(r["b"], np.uint32), _unpack(r["c"], np.uint32)
-                if r["kind"] == PAIR_REQUESTS:
-                    keys, docs = np.cumsum(_unpack(r["a"], np.uint32), dtype=np.int64), docs >> 1
-                    score, base, seen = np.log10(model.probability(keys, _counts_of(keys, *pairs))), None, None
-                else:
-                    if len(words) > 1:
-                        known, times = (np.concatenate(x) for x in zip(*words, strict=True))
-                        order = np.argsort(known)
-                        words = [(known[order], times[order])]
-                    c = _counts_of(_unpack(r["a"], np.uint64), *(words or [(np.empty(0), np.empty(0))])[0])
-                    score, base, seen = np.log10((c + 0.5) / model.rare), np.log10((c + 0.5) / model.total), c > 0
-                own, place = np.unique(docs, return_inverse=True)
-                sums = [np.bincount(place, n * x, len(own)) if x is not None else np.zeros(len(own)) for x in (score, base, seen)]
-                rows.append((bucket, SUMS, r["batch"], _pack(own.astype("<u4")), _pack(np.stack(sums)), None))
+                bucket, pairs = r["bucket"], Bucket(model, *(_pairs_of(r) if r["kind"] == PAIR_COUNTS else none))
+            if r["kind"] == PAIR_REQUESTS:
+                (first, second), (docs, n) = _unpack_codes(r["a"]).reshape(2, -1), _unpack(r["b"], np.uint32).reshape(2, -1)
+                score = np.repeat(np.log10(pairs.probability(first, second)), _unpack(r["c"], np.uint32))
+                own, place = np.unique(docs >> 1, return_inverse=True)
+                rows.append((bucket, SUMS, r["batch"], _pack(own.astype("<u4")), _pack(np.bincount(place, n * score, len(own))), None))
         yield _packed(rows)
 
 
@@ -324,20 +415,16 @@ def _collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 own = _unpack(r["a"], np.float64).reshape(2, -1)
                 sums = np.stack([np.zeros(own.shape[1]), *own])
             else:
-                sums[:, _unpack(r["a"], np.uint32)] += _unpack(r["b"], np.float64).reshape(3, -1)
+                sums[0, _unpack(r["a"], np.uint32)] += _unpack(r["b"], np.float64)
     if at is not None:
         yield done()
 
 
 def _pack_words(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        words, n = batch["word"].to_numpy().view(np.uint64), batch["n"].to_numpy()
-        order = np.argsort(words)
-        words, n = words[order], n[order]
+        words, codes = batch["word"].to_numpy().view(np.uint64), batch["code"].to_numpy()
         bucket = _buckets(words, buckets)
-        order = np.argsort(bucket, kind="stable")
-        parts = np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1)
-        yield _packed([(int(bucket[p[0]]), WORD_COUNTS, 0, _pack(words[p]), _pack(n[p]), None) for p in parts if len(p)])
+        yield _packed([(int(bucket[p[0]]), WORD_CODES, 0, _pack(words[p]), _pack(codes[p]), None) for p in _by_bucket(bucket)])
 
 
 def _together(df: DataFrame, key: str, tasks: int) -> DataFrame:
@@ -345,50 +432,49 @@ def _together(df: DataFrame, key: str, tasks: int) -> DataFrame:
     return df.repartition(tasks, key).sortWithinPartitions(key, "kind")
 
 
-def score_documents(docs: DataFrame, held_out: Column, store: Store) -> DataFrame:
+def score_documents(docs: DataFrame, held_out: Column, store: Store, most_frequent: int = FREQUENT) -> DataFrame:
     """Learn from the rows that aren't ``held_out`` and score all of them.
 
     Returns doc_id, held_out, n_tokens, n_known (tokens seen in training), train_tokens,
     base_score (log10 by single-word counts) and score (log10 by the model). Without
-    training documents nothing is known and both scores are no guide.
+    training documents nothing is known and both scores are no guide. ``most_frequent``
+    bounds the words that every task holds in memory; it doesn't change the scores.
     """
     docs = docs.select("doc_id", F.col("text").cast("binary").alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     training = docs.where("not held_out").select("text")
-    words = store.write(
-        training.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words"
-    )
-    ends = training.count()
-    by_times = sorted((tuple(r) for r in words.groupBy("n").count().collect()), reverse=True)
-    room, least = ENTRIES - FIRST_WORD, None
-    for times, n in by_times:
-        if n > room:
-            break
-        room, least = room - n, times
-    frequent = words.where(F.col("n") >= least).collect() if least else []
-    vocabulary = Vocabulary(
-        np.array([r["word"] for r in frequent], np.int64).view(np.uint64), np.array([r["n"] for r in frequent], np.int64), ends,
-        tokens=sum(times * n for times, n in by_times) + ends, distinct=sum(n for _, n in by_times) + bool(ends),
+    counts = store.write(
+        training.mapInArrow(_count_words, "word long, n long").groupBy("word").agg((-F.sum("n")).alias("rarity")), "words"
     )
+    by_times = sorted(((-r["rarity"], r["count"]) for r in counts.groupBy("rarity").count().collect()), reverse=True)
+    words = numbered(counts, ["rarity", "word"], store, "numbered-words").select("word", (F.col("row_index") + FIRST_WORD).alias("code"))
+    shared = F.col("code") < FIRST_WORD + most_frequent
+    frequent = [r["word"] for r in sorted(words.where(shared).collect(), key=lambda r: r["code"])]
+    vocabulary = Vocabulary(np.array(frequent, np.int64).view(np.uint64), by_times, training.count())
 
     buckets = max(LEAST_BUCKETS, vocabulary.tokens // BUCKET_TOKENS)
-    requests = store.write(docs.mapInArrow(partial(_request, vocabulary=vocabulary, buckets=buckets), PACKED), "requests")
-    counted = requests.where(f"bucket >= 0 and kind = {PAIR_REQUESTS}").mapInArrow(_training_pairs, PACKED)
+    read = store.write(docs.mapInArrow(partial(_read, vocabulary=vocabulary, buckets=buckets), PACKED), "slices")
+    rare = words.where(~shared).mapInArrow(partial(_pack_words, buckets=buckets), PACKED)
+    codes = _together(rare.union(read.where("bucket >= 0")), "bucket", buckets).mapInArrow(partial(_find_codes, unseen=vocabulary.unseen), PACKED)
+    requests = store.write(
+        _together(read.where("bucket < 0").union(codes), "batch", buckets)
+        .mapInArrow(partial(_request, vocabulary=vocabulary, buckets=buckets), PACKED),
+        "requests",
+    )
+    counted = requests.where("bucket >= 0").mapInArrow(_training_pairs, PACKED)
     pairs = store.write(_together(counted, "bucket", buckets).mapInArrow(_merge_pairs, PACKED), "pairs")
 
     seen = pairs.mapInArrow(_by_count, "times long, n long").groupBy("times").agg(F.sum("n").alias("n")).collect()
     keep = discounts({r["times"]: r["n"] for r in seen})
     firsts = (
-        pairs.mapInArrow(partial(_contexts, keep=keep, single=vocabulary.single), "first long, total double, kept double, seen double")
+        pairs.mapInArrow(partial(_contexts, keep=keep, vocabulary=vocabulary), "first long, total double, kept double, seen double")
         .groupBy("first").agg(F.sum("total"), F.sum("kept"), F.sum("seen")).collect()
     )
-    sums = np.zeros((3, ENTRIES))
+    sums = np.zeros((3, vocabulary.shared))
     for first, *own in firsts:
         sums[:, first] = own
     model = Model(keep, *normalised(*sums), vocabulary)
 
-    rare = words.where(F.col("n") < least) if least else words
-    counts = rare.mapInArrow(partial(_pack_words, buckets=buckets), PACKED).union(pairs)
-    answers = _together(counts.union(requests.where("bucket >= 0")), "bucket", buckets).mapInArrow(partial(_answer, model=model), PACKED)
+    answers = _together(pairs.union(requests.where("bucket >= 0")), "bucket", buckets).mapInArrow(partial(_answer, model=model), PACKED)
     slices = requests.where("bucket < 0").union(answers)
     tasks = max(buckets // 4, 1)
     return (

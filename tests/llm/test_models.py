@@ -9,21 +9,56 @@ from pyspark.sql import functions as F
 
 
 def test_probabilities_add_up():
+    """Over all words and one unseen word, after frequent, rare and unseen first words."""
     rng = np.random.default_rng(3)
-    counts = rng.integers(1, 50, 8)
-    vocabulary = backoff.Vocabulary(np.arange(8, dtype=np.uint64), counts, 10, tokens=int(counts.sum()) + 40, distinct=20)
-    assert math.isclose(vocabulary.single.sum(), 1)
-    entries = np.flatnonzero(vocabulary.single)
-    pairs = {(f, s): int(rng.integers(1, 9)) for f in range(6) for s in entries if rng.random() < 0.4 or f == 5}
-    pairs |= {(6, int(entries[0])): 9}  # only counts that keep everything
+    vocabulary = backoff.Vocabulary(np.arange(8, dtype=np.uint64), [(40, 3), (25, 5), (7, 4), (1, 8)], 10)
+    codes = np.arange(1, vocabulary.unseen + 1, dtype=np.uint64)
+    assert vocabulary.unseen == 22 and math.isclose(vocabulary.single(codes).sum(), 1)
+    pairs = {(f, s): int(rng.integers(1, 9)) for f in range(16) for s in range(1, 22) if f not in (1, 8) and (rng.random() < 0.4 or f in (5, 12))}
+    pairs |= {(8, 1): 9, (17, 1): 9}  # only counts that keep everything
     keep = backoff.discounts({1: 60, 2: 22, 3: 12, 4: 8, 5: 6, 6: 4})
-    sums = np.zeros((3, backoff.ENTRIES))
+    sums = np.zeros((3, vocabulary.shared))
     for (f, s), n in pairs.items():
-        sums[:, f] += n, n * keep[min(n, backoff.DISCOUNTED + 1)], vocabulary.single[s]
+        if f < vocabulary.shared:
+            sums[:, f] += n, n * keep[min(n, backoff.DISCOUNTED + 1)], vocabulary.single(np.uint64(s))
     model = backoff.Model(keep, *backoff.normalised(*sums), vocabulary)
-    for f in range(8):
-        n = np.array([pairs.get((f, s), 0) for s in entries])
-        assert math.isclose(model.probability(f << 16 | entries, n).sum(), 1, rel_tol=1e-9)
+    first, second = np.array(list(pairs), np.uint64).T
+    order = np.argsort(backoff._pair_keys(first, second))
+    bucket = backoff.Bucket(model, first[order], second[order], np.array(list(pairs.values()))[order])
+    for f in range(vocabulary.unseen + 1):
+        assert math.isclose(bucket.probability(np.full(len(codes), f, np.uint64), codes).sum(), 1, rel_tol=1e-9)
+
+
+def plain_scores(tokens, held_out):
+    """Backoff scores from plain dictionaries; ``tokens`` end with None."""
+    pairs, single = Counter(), Counter()
+    for i, t in tokens.items():
+        if i not in held_out:
+            single.update(t)
+            pairs.update(zip(["start", *t], t, strict=False))
+    keep = backoff.discounts(Counter(pairs.values()))
+    total = sum(single.values()) + 0.5 * (len(single) + 1)
+    after = {}
+    for (f, s), n in pairs.items():
+        after.setdefault(f, []).append((n, n * keep[min(n, backoff.DISCOUNTED + 1)], (single[s] + 0.5) / total))
+    after = {f: [float(x) for x in backoff.normalised(*np.array(x).sum(0))] for f, x in after.items()}
+
+    def score(f, s):
+        n, (divisor, weight) = pairs[f, s], after.get(f, (1, 1))
+        return math.log10(n * keep[min(n, backoff.DISCOUNTED + 1)] / divisor if n else weight * (single[s] + 0.5) / total)
+
+    return {i: sum(score(f, s) for f, s in zip(["start", *t], t, strict=False)) for i, t in tokens.items()}
+
+
+def test_rare_words_have_pairs_of_their_own(spark, store):
+    rng = np.random.default_rng(11)
+    texts = [" ".join(f"w{int(x)}" for x in rng.zipf(1.4, 60) if x < 2000) for _ in range(60)]
+    tokens = {i: [*t.split(), None] for i, t in enumerate(texts)}
+    want = plain_scores(tokens, {i for i in tokens if i % 5 == 0})
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for frequent in (0, 12):
+        found = {r["doc_id"]: r["score"] for r in backoff.score_documents(docs, F.col("doc_id") % 5 == 0, store, frequent).collect()}
+        assert found.keys() == want.keys() and all(math.isclose(found[i], want[i], rel_tol=1e-9) for i in want)
 
 
 def test_scores(spark, odd_docs, no_docs, store, data_dir):
