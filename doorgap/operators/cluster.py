@@ -13,18 +13,12 @@
    components stay out of it. Components then merge by pointer jumping.
    Edges are ordered by (weight, smaller id, larger id), so ties never form
    cycles.
-3. Labels: the tree is cut at its heaviest edges into pieces of bounded size,
-   and each piece is condensed (minimum cluster size) and its clusters picked
-   by excess of mass in ``applyInPandas``. Clusters are numbered by their
-   smallest member id; -1 is noise.
+
+:mod:`doorgap.operators.hierarchy` finds the clusters of that tree.
 """
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -165,150 +159,3 @@ def mutual_reachability_mst(points: DataFrame, store: Store, id_col: str = "id",
     for e in rounds[1:]:
         out = out.unionByName(e)
     return store.write(out.distinct(), "mst_edges")
-
-
-# -- condensing a spanning tree into HDBSCAN labels ------------------------------------
-def hdbscan_from_tree(ids: np.ndarray, eu: np.ndarray, ev: np.ndarray, ew: np.ndarray,
-                      min_cluster_size: int) -> np.ndarray:
-    """Labels of one spanning tree: condensed tree plus excess-of-mass selection.
-
-    The root is never selected. Local labels are numbered by smallest member
-    id; -1 is noise.
-    """
-    n = len(ids)
-    labels = np.full(n, -1, dtype=np.int64)
-    if n == 0 or len(ew) == 0:
-        return labels
-    pos = {int(v): i for i, v in enumerate(ids)}
-    order = np.lexsort((np.maximum(eu, ev), np.minimum(eu, ev), ew))
-    parent = np.arange(2 * n - 1)
-    size = np.ones(2 * n - 1, dtype=np.int64)
-    left = np.full(2 * n - 1, -1)
-    right = np.full(2 * n - 1, -1)
-    height = np.zeros(2 * n - 1)
-
-    def find(a):
-        while parent[a] != a:
-            parent[a] = parent[parent[a]]
-            a = parent[a]
-        return a
-
-    nxt = n
-    for k in order:
-        a, b = find(pos[int(eu[k])]), find(pos[int(ev[k])])
-        if a == b:
-            continue
-        parent[a] = parent[b] = nxt
-        left[nxt], right[nxt] = a, b
-        size[nxt] = size[a] + size[b]
-        height[nxt] = ew[k]
-        nxt += 1
-    roots = [i for i in range(nxt) if parent[i] == i]
-
-    def lam(w):
-        return math.inf if w <= 0 else 1.0 / w
-
-    def leaves(node):
-        stack, out = [node], []
-        while stack:
-            c = stack.pop()
-            if c < n:
-                out.append(c)
-            else:
-                stack.extend((left[c], right[c]))
-        return out
-
-    # condensed clusters: (id, parent cluster, birth lambda); point exits: (point, cluster, lambda)
-    clusters = {}
-    exits = []
-    counter = [0]
-
-    def new_cluster(par, birth):
-        cid = counter[0]
-        counter[0] += 1
-        clusters[cid] = {"parent": par, "birth": birth, "children": []}
-        if par is not None:
-            clusters[par]["children"].append(cid)
-        return cid
-
-    for root in roots:
-        if root < n:
-            continue
-        top = new_cluster(None, 0.0)
-        stack = [(root, top)]
-        while stack:
-            node, cid = stack.pop()
-            if node < n:
-                exits.append((node, cid, clusters[cid]["birth"]))
-                continue
-            lv = lam(height[node])
-            a, b = left[node], right[node]
-            big_a, big_b = size[a] >= min_cluster_size, size[b] >= min_cluster_size
-            if big_a and big_b:
-                stack.append((a, new_cluster(cid, lv)))
-                stack.append((b, new_cluster(cid, lv)))
-            else:
-                for child, big in ((a, big_a), (b, big_b)):
-                    if big:
-                        stack.append((child, cid))
-                    else:
-                        exits.extend((p, cid, lv) for p in leaves(child))
-    stability = {c: 0.0 for c in clusters}
-    for p, c, lv in exits:
-        stability[c] += (min(lv, 1e300) - clusters[c]["birth"])
-    selected = {}
-    for c in sorted(clusters, reverse=True):
-        kids = clusters[c]["children"]
-        if clusters[c]["parent"] is None:
-            selected[c] = False
-            continue
-        child_sum = sum(stability[k] for k in kids)
-        if kids and child_sum > stability[c]:
-            stability[c] = child_sum
-            selected[c] = False
-        else:
-            selected[c] = True
-            stack = list(kids)
-            while stack:
-                k = stack.pop()
-                selected[k] = False
-                stack.extend(clusters[k]["children"])
-    chosen_of = {}
-    for c in clusters:
-        a = c
-        while a is not None and not selected.get(a, False):
-            a = clusters[a]["parent"]
-        chosen_of[c] = a
-    raw = np.full(n, -1, dtype=np.int64)
-    for p, c, _ in exits:
-        if chosen_of[c] is not None:
-            raw[p] = chosen_of[c]
-    firsts = {}
-    for i in np.argsort(ids, kind="stable"):
-        if raw[i] >= 0 and raw[i] not in firsts:
-            firsts[raw[i]] = len(firsts)
-    for i in range(n):
-        if raw[i] >= 0:
-            labels[i] = firsts[raw[i]]
-    return labels
-
-
-def hdbscan_labels(points: DataFrame, edges: DataFrame, store: Store, min_cluster_size: int = 10) -> DataFrame:
-    """(id, label) for every point; edges are the mutual reachability tree.
-
-    Clusters are numbered by their smallest member id. The tree is built by Spark
-    jobs, but choosing clusters needs the whole tree at once: one task holds its
-    edges, about 100 bytes a point.
-    """
-    items = points.select(F.col("id").cast("long").alias("id"), F.lit(None).cast("long").alias("u"),
-                          F.lit(None).cast("long").alias("v"), F.lit(None).cast("double").alias("w"))
-    links = edges.select(F.lit(None).cast("long").alias("id"), "u", "v", "w")
-
-    def label(pdf: pd.DataFrame) -> pd.DataFrame:
-        pts = pdf[pdf["id"].notna()]["id"].to_numpy(dtype=np.int64)
-        e = pdf[pdf["u"].notna()]
-        lab = hdbscan_from_tree(pts, e["u"].to_numpy(dtype=np.int64), e["v"].to_numpy(dtype=np.int64),
-                                e["w"].to_numpy(dtype=float), min_cluster_size)
-        return pd.DataFrame({"id": pts, "label": lab})
-
-    return store.write(items.unionByName(links).groupBy().applyInPandas(label, "id long, label long"), "hdbscan_labels")

@@ -1,10 +1,8 @@
 """Cached address lookups (validation of addresses, geocoding of voters).
 
-The lookup service is modelled as a provider table of responses, one row per
-returned candidate, keyed by (street line, ZIP). Results are memoised in an
-append-only cache table: a key found in the cache is never looked up again,
-also after a restart, because the run writes its lookups before it appends
-them and every later step reads what was written.
+Answers come from a lookup service (see :mod:`doorgap.sources.lookup`): any function that
+takes street lines and ZIPs and returns candidates. A table of responses serves as well.
+Results are kept in a cache table: a key found there is never looked up again.
 
 * a key with an ``error`` response is ``'invalid'`` for this run, source
   ``'failed'``, and is not cached, so a later run retries it;
@@ -12,6 +10,9 @@ them and every later step reads what was written.
 * otherwise the ``ok`` candidate with the smallest index wins and is cached;
   when the service answered that candidate more than once, the latest
   answer counts.
+
+A run writes its answers before it adds them to the cache, and later steps read what was
+written. Started again in the same workspace after a stop, it takes up those answers.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 
 from doorgap.functions.text import street_line, zip_part
 from doorgap.operators.clean import first_by_order
+from doorgap.sources.live import LiveTable
+from doorgap.sources.lookup import Service
 from doorgap.sources.store import Store
 
 RESULT_FIELDS = ["residential", "vacant", "active", "ss_lon", "ss_lat"]
@@ -47,27 +50,22 @@ GEOCODE = CacheSpec("vf_street_address", "vf_street_address_no_zip", False)
 
 
 class LookupCache:
-    """An append-only cache: a read-only seed table plus the rows this
-    workspace appended."""
+    """One row or more per address that was looked up; starts with the delivered cache table."""
 
-    def __init__(self, spec: CacheSpec, seed: DataFrame | None, store: Store, name: str):
-        self.spec, self.seed, self.store, self.name = spec, seed, store, name
+    def __init__(self, spec: CacheSpec, delivered: DataFrame, store: Store, name: str):
+        self.spec, self.table = spec, LiveTable(store, name, delivered.select(*spec.columns))
 
-    def rows(self) -> DataFrame:
-        parts = []
-        if self.seed is not None:
-            parts.append(self.seed.select(*self.spec.columns))
-        if self.store.exists(self.name):
-            parts.append(self.store.read(self.name).select(*self.spec.columns))
-        if not parts:
-            raise ValueError("cache has neither a seed nor appended rows")
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+    def rows(self, without: str | None = None) -> DataFrame:
+        """All cached rows; ``without`` leaves out those that a run of that name added."""
+        return self.table.read(without)
 
-    def append(self, rows: DataFrame) -> None:
-        rows.select(*self.spec.columns).write.mode("append").parquet(self.store.path(self.name))
+    def add(self, rows: DataFrame, run: str) -> None:
+        """Add a run's answers; what it added before a stop isn't added again."""
+        before = [label for label in self.table.labels() if label.startswith(run)]
+        if before:
+            key = self.spec.key
+            rows = rows.join(self.rows().select(key), key, "left_anti")
+        self.table.add(rows.select(*self.spec.columns), f"{run}-{len(before):04}")
 
 
 def compact_cache(cache: DataFrame, key: str) -> DataFrame:
@@ -77,13 +75,16 @@ def compact_cache(cache: DataFrame, key: str) -> DataFrame:
     return first.join(counts, key, "inner")
 
 
-def resolve(pending: DataFrame, key: str, responses: DataFrame) -> DataFrame:
-    """Look up each pending key once against the provider table.
+def ask(pending: DataFrame, key: str, service: Service | DataFrame) -> DataFrame:
+    """Look up each pending key once.
 
-    Returns key, street line, ZIP, the result fields and ``source``.
+    Returns key, street line, ZIP, the result fields and ``outcome``: ``found``, ``none``
+    (no candidate) or ``failed``.
     """
     p = pending.select(key).withColumn("_line", street_line(F.col(key))).withColumn("_zip", zip_part(F.col(key)))
-    r = responses.select(
+    if not isinstance(service, DataFrame):
+        service = service(p.select(F.col("_line").alias("street_line"), F.col("_zip").alias("zip_code")).distinct())
+    r = service.select(
         F.col("street_line").alias("_line"),
         F.col("zip_code").alias("_zip"),
         "status",
@@ -98,6 +99,7 @@ def resolve(pending: DataFrame, key: str, responses: DataFrame) -> DataFrame:
     joined = p.join(r, ["_line", "_zip"], "left")
     # the first candidate wins; repeated answers for one candidate: the latest
     ok_struct = F.struct(
+        F.col("candidate_index").isNull().alias("_unnumbered"),
         "candidate_index",
         (-F.unix_micros("responded_at")).alias("_newest_first"),
         F.col("rdi").alias("residential"),
@@ -116,48 +118,98 @@ def resolve(pending: DataFrame, key: str, responses: DataFrame) -> DataFrame:
         F.col("_line").alias("street_line"),
         F.col("_zip").alias("zip_code"),
         F.when(usable, F.col("_best.residential")).otherwise(F.lit("invalid")).alias("residential"),
-        F.when(usable, F.col("_best.vacant")).alias("vacant"),
-        F.when(usable, F.col("_best.active")).alias("active"),
-        F.when(usable, F.col("_best.ss_lon")).alias("ss_lon"),
-        F.when(usable, F.col("_best.ss_lat")).alias("ss_lat"),
-        F.when(F.col("_error"), F.lit("failed")).otherwise(F.lit("lookup")).alias("source"),
+        *(F.when(usable, F.col(f"_best.{c}")).alias(c) for c in RESULT_FIELDS[1:]),
+        F.when(F.col("_error"), "failed").when(usable, "found").otherwise("none").alias("outcome"),
     )
 
 
+def resolve(pending: DataFrame, key: str, service: Service | DataFrame) -> DataFrame:
+    """As :func:`ask`, with ``source`` in place of the outcome: ``lookup``, or ``failed``."""
+    source = F.when(F.col("outcome") == "failed", "failed").otherwise("lookup")
+    return ask(pending, key, service).withColumn("source", source).drop("outcome")
+
+
+def ask_once(pending: DataFrame, key: str, service: Service | DataFrame, store: Store, run: str) -> DataFrame:
+    """As :func:`ask`, written under ``run``.
+
+    If a run of that name has answers in this workspace, only keys without an answer and
+    failed ones are looked up.
+    """
+    answers = LiveTable(store, run)
+    before = answers.read()
+    if before is not None:
+        before = before.where("outcome != 'failed'")
+        pending = pending.join(before.select(key), key, "left_anti")
+    now = answers.add(ask(pending, key, service), f"attempt-{len(answers.labels()):04}")
+    return now if before is None else before.unionByName(now)
+
+
 def cached_lookup(
     keys: DataFrame,
     spec: CacheSpec,
     cache: LookupCache,
-    responses: DataFrame,
+    service: Service | DataFrame,
     store: Store,
     run_name: str,
 ) -> DataFrame:
-    """Resolve each distinct key once: from the cache, else from the provider.
+    """Resolve each distinct key once: from the cache, else from the service.
 
-    The provider's answers for this run are written to ``run_name`` before
-    the successful ones are appended to the cache, so no later action can
-    repeat a lookup. Returns one row per key with the cache columns (minus
-    ``cached_at``) and ``source``.
+    Returns one row per key with the cache columns (minus ``cached_at``) and ``source``.
     """
     key = spec.key
     distinct_keys = keys.select(key).distinct()
-    cached_rows = cache.rows()
+    cached_rows = cache.rows(without=run_name)
     compacted = first_by_order(cached_rows, key, ["cached_at"])
     from_cache = distinct_keys.join(compacted, key, "inner").select(
         key, spec.no_zip, *(["zip_code"] if spec.has_zip_column else []), *RESULT_FIELDS,
         F.lit("cache").alias("source"),
     )
     pending = distinct_keys.join(cached_rows.select(key), key, "left_anti")
-    looked = resolve(pending, key, responses).withColumnRenamed("street_line", spec.no_zip)
+    source = F.when(F.col("outcome") == "failed", "failed").otherwise("lookup")
+    looked = (
+        ask_once(pending, key, service, store, run_name)
+        .withColumn("source", source).drop("outcome").withColumnRenamed("street_line", spec.no_zip)
+    )
     if not spec.has_zip_column:
         looked = looked.drop("zip_code")
-    looked = store.write(looked, run_name)
-    cache.append(
-        looked.filter(F.col("source") == "lookup").drop("source").withColumn("cached_at", F.current_timestamp())
+    cache.add(
+        looked.filter(F.col("source") == "lookup").drop("source").withColumn("cached_at", F.current_timestamp()), run_name
     )
     return from_cache.unionByName(looked)
 
 
+def retry_invalid(caches: dict[str, LookupCache], service: Service | DataFrame, store: Store) -> DataFrame:
+    """Look up again what the caches hold as invalid only, and put found answers in its place.
+
+    An address is looked up once, even if several caches hold it. Returns one row per cache
+    and address: cache, address, outcome and the result fields. Found addresses keep only the
+    new answer in that cache; all other cache rows stay as they are.
+    """
+    invalid = None
+    for name, cache in caches.items():
+        only = F.bool_and(F.coalesce(F.col("residential") == "invalid", F.lit(False)))
+        own = (
+            cache.rows().groupBy(F.col(cache.spec.key).alias("address")).agg(only.alias("only")).where("only")
+            .select(F.lit(name).alias("cache"), "address")
+        )
+        invalid = own if invalid is None else invalid.unionByName(own)
+    # kept as a table: the caches it was read from change below
+    invalid = store.write(invalid, "invalid-addresses")
+    answers = ask_once(invalid.select("address").distinct(), "address", service, store, "retried-lookups")
+    retried = store.write(invalid.join(answers, "address"), "retried-addresses")
+
+    for name, cache in caches.items():
+        key, no_zip = cache.spec.key, cache.spec.no_zip
+        found = (
+            retried.where((F.col("cache") == name) & (F.col("outcome") == "found"))
+            .withColumnsRenamed({"address": key, "street_line": no_zip})
+            .withColumn("cached_at", F.current_timestamp())
+            .select(*cache.spec.columns)
+        )
+        cache.table.replace(cache.rows().join(found.select(key), key, "left_anti").unionByName(found))
+    return retried.select("cache", "address", "outcome", *RESULT_FIELDS)
+
+
 def pending_keys(keys: DataFrame, key: str, cache_rows: DataFrame | None) -> DataFrame:
     """Distinct keys absent from the cache; all keys when there is no cache."""
     distinct_keys = keys.select(key).distinct()

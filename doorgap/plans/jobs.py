@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from doorgap.functions import geometry
 from doorgap.functions.text import address_key, blank, standardize, street_line, zip_part
-from doorgap.operators import clean, enrich, raster, spatial, stats
+from doorgap.operators import areas, clean, enrich, raster, spatial, stats
 from doorgap.operators import linkage as link
-from doorgap.plans import prepare, reports
+from doorgap.operators.cluster import mutual_reachability_mst
+from doorgap.operators.hierarchy import tree_clusters
+from doorgap.operators.order import numbered
+from doorgap.plans import deliveries, prepare, reports
 from doorgap.plans.linkage import CHOSEN_DISTRICTS, LinkageJob, assign_precinct, clip_to_districts, select_districts
 from doorgap.sources import exports
 from doorgap.sources.shapefiles import parse_shapefiles
@@ -322,15 +325,23 @@ def approx_distinct_address_keys(spark: SparkSession, folder: str) -> DataFrame:
 def compact_validation_cache(spark: SparkSession, folder: str) -> DataFrame:
     """The validation cache compacted to its earliest row per key, with row counts.
 
-    The compacted table is written to a new folder; callers switch to it in one
-    step, which keeps the swap atomic on object stores.
+    The compacted rows take the cache's place in one step: a reader finds the old table or the new one.
     """
-    c = Tables(spark, folder).validation_cache()
-    out = enrich.compact_cache(c, "oa_street_address").select(
-        "oa_street_address", "oa_street_address_no_zip", "zip_code", "residential", "vacant", "active",
-        "ss_lon", "ss_lat", "cached_at", "n_rows",
+    cache = enrich.LookupCache(
+        enrich.VALIDATION, Tables(spark, folder).validation_cache(), Store.fresh(spark, "cache"), "validation_cache"
     )
-    return Store.fresh(spark, "cache").write(out, "validation_cache_compacted")
+    compacted = enrich.compact_cache(cache.rows(), cache.spec.key)
+    return cache.table.replace(compacted.select(*cache.spec.columns, "n_rows"))
+
+
+def retry_invalid_lookups(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses cached as invalid, asked again: past service errors were cached that way. Repairs both caches."""
+    tables, store = Tables(spark, folder), Store.fresh(spark, "retry")
+    caches = {
+        "validation": enrich.LookupCache(enrich.VALIDATION, tables.validation_cache(), store, "validation_cache"),
+        "geocode": enrich.LookupCache(enrich.GEOCODE, tables.geocode_cache(), store, "geocode_cache"),
+    }
+    return enrich.retry_invalid(caches, tables.lookup_responses(), store)
 
 
 # -- linkage ------------------------------------------------------------------------
@@ -562,9 +573,11 @@ def upsert_address_files(spark: SparkSession, folder: str, cutoff: str = "2026-0
 
 
 def _cluster_inputs(job: LinkageJob, k: int, homes: DataFrame) -> DataFrame:
-    """``homes`` that have a point, with a long id and their core distance."""
+    """``homes`` that have a point, with their core distance and, as id, their place in address order."""
     homes = homes.filter("oa_lon is not null and oa_lat is not null").select("oa_street_address", "oa_lon", "oa_lat")
-    homes = job.store.write(homes.withColumn("id", F.monotonically_increasing_id()), "cluster_homes")
+    homes = job.store.write(
+        numbered(homes, ["oa_street_address"], job.store, "cluster_order").withColumnRenamed("row_index", "id"), "cluster_homes"
+    )
     cores = spatial.kth_nearest_distance(
         homes, "oa_street_address", "oa_lon", "oa_lat", homes, "oa_lon", "oa_lat", k=k, store=job.store,
         out="core",
@@ -574,8 +587,6 @@ def _cluster_inputs(job: LinkageJob, k: int, homes: DataFrame) -> DataFrame:
 
 def mutual_reachability_tree_weight(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Total weight of a minimum spanning tree under mutual reachability (k-th core)."""
-    from doorgap.operators.cluster import mutual_reachability_mst
-
     job = _job(spark, folder)
     pts = _cluster_inputs(job, k, job.eligible)
     n = pts.count()
@@ -591,14 +602,16 @@ def mutual_reachability_tree_weight(spark: SparkSession, folder: str, k: int = 1
 
 
 def _labelled_homes(job: LinkageJob, k: int, min_cluster_size: int) -> DataFrame:
-    """Final homes, which have a precinct, with HDBSCAN labels (all noise when there are fewer than k homes)."""
-    from doorgap.operators.cluster import hdbscan_labels, mutual_reachability_mst
+    """Final homes, which have a precinct, with HDBSCAN labels (all noise when there are fewer than k homes).
+
+    A label is the place, in address order, of its cluster's first home; -1 is noise.
+    """
 
     pts = _cluster_inputs(job, k, job.run())
     if pts.filter(F.col("core").isNull()).limit(1).count() > 0:
         return pts.select("oa_street_address", "oa_lon", "oa_lat", F.lit(-1).cast("long").alias("hdb_labels"))
     edges = mutual_reachability_mst(pts, job.store, "id", "oa_lon", "oa_lat", "core")
-    labels = hdbscan_labels(pts, edges, job.store, min_cluster_size)
+    labels = tree_clusters(pts, edges, job.store, min_cluster_size)
     out = pts.join(labels, "id").select("oa_street_address", "oa_lon", "oa_lat", F.col("label").alias("hdb_labels"))
     return job.store.write(out, "homes_hdbscan")
 
@@ -638,6 +651,29 @@ def home_clusters(spark: SparkSession, folder: str, k: int = 10, min_cluster_siz
     return out
 
 
+def cluster_outlines(spark: SparkSession, folder: str, k: int = 10, min_cluster_size: int = 10) -> DataFrame:
+    """Where homes without voters cluster: each cluster's first home, size and outline, for the map."""
+    job = _job(spark, folder)
+    homes = _labelled_homes(job, k, min_cluster_size).where("hdb_labels >= 0").withColumnRenamed("hdb_labels", "label")
+    sizes = homes.groupBy("label").agg(F.min("oa_street_address").alias("first_home"), F.count(F.lit(1)).alias("n_homes"))
+    shapes = areas.outlines(homes.select("label", F.col("oa_lon").alias("x"), F.col("oa_lat").alias("y")), job.store)
+    return sizes.join(shapes, "label").select("first_home", "n_homes", "outline")
+
+
+def canvass_turfs(spark: SparkSession, folder: str, most: int = 50) -> DataFrame:
+    """Each precinct's homes without voters in compact walking areas of at most ``most`` homes, one per canvass team."""
+    job = _job(spark, folder)
+    return areas.walking_areas(job.run(), job.store, most).select("oa_street_address", "cntyvtd", "turf", "n_homes")
+
+
+def coverage_change(spark: SparkSession, folder: str, loaded_before: str = "2026-02-15 00:00:00+00:00",
+                    new_roll: str = "roll_cd25.tsv") -> DataFrame:
+    """Homes that joined or left the homes without voters with the address files loaded from a date on and a new roll."""
+    before = LinkageJob(deliveries.EarlierTables(spark, folder, loaded_before, new_roll), Store.fresh(spark, "before"), name="before")
+    after = _job(spark, folder, earlier=before, name="after")
+    return deliveries.coverage_change(before, after)
+
+
 def homes_by_district(spark: SparkSession, folder: str) -> DataFrame:
     """Homes without voters per chosen district."""
     return reports.homes_by_district(_job(spark, folder))

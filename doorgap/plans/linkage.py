@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from doorgap.operators import enrich, linkage, spatial
 from doorgap.operators.spatial import PolygonIndex, within_keys
 from doorgap.plans import prepare
+from doorgap.sources.lookup import Service
 from doorgap.sources.store import Store
 from doorgap.sources.tables import Tables
 
@@ -78,7 +79,12 @@ def proximity_mask(addresses: DataFrame, voters: DataFrame, radius: float = 10.0
 
 
 class LinkageJob:
-    """All stages of one linkage run over one delivery of input tables."""
+    """All stages of one linkage run over one delivery of input tables.
+
+    ``service`` answers address lookups (by default from the delivered table of responses).
+    A run that was stopped can start again with the same ``store`` and ``name``: answers that it
+    had received count. With ``earlier``, a run uses and extends that run's lookup caches.
+    """
 
     def __init__(
         self,
@@ -89,6 +95,9 @@ class LinkageJob:
         cutoff: float = 0.6,
         radius: float = 10.0,
         materialize: bool = True,
+        service: Service | None = None,
+        earlier: LinkageJob | None = None,
+        name: str = "run",
     ):
         self.tables = tables
         self.store = store
@@ -97,6 +106,9 @@ class LinkageJob:
         self.cutoff = cutoff
         self.radius = radius
         self.materialize = materialize
+        self.service = service
+        self.earlier = earlier
+        self.name = name
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         return self.store.write(df, name) if self.materialize else df
@@ -176,17 +188,23 @@ class LinkageJob:
     # -- enrichment ----------------------------------------------------------
     @cached_property
     def validation_cache(self) -> enrich.LookupCache:
+        if self.earlier:
+            return self.earlier.validation_cache
         return enrich.LookupCache(enrich.VALIDATION, self.tables.validation_cache(), self.store, "validation_cache")
 
     @cached_property
     def geocode_cache(self) -> enrich.LookupCache:
+        if self.earlier:
+            return self.earlier.geocode_cache
         return enrich.LookupCache(enrich.GEOCODE, self.tables.geocode_cache(), self.store, "geocode_cache")
 
     @cached_property
     def pending_lookups(self) -> DataFrame:
         """Keys needing a validation lookup, as they stand before this run's lookups."""
         return self.store.write(
-            enrich.pending_keys(self.still_unmatched, "oa_street_address", self.validation_cache.rows()),
+            enrich.pending_keys(
+                self.still_unmatched, "oa_street_address", self.validation_cache.rows(without=f"{self.name}-validation")
+            ),
             "pending_lookups",
         )
 
@@ -194,8 +212,8 @@ class LinkageJob:
     def validation(self) -> DataFrame:
         _ = self.pending_lookups
         out = enrich.cached_lookup(
-            self.still_unmatched, enrich.VALIDATION, self.validation_cache, self.tables.lookup_responses(),
-            self.store, "validation_lookups",
+            self.still_unmatched, enrich.VALIDATION, self.validation_cache,
+            self.service or self.tables.lookup_responses(), self.store, f"{self.name}-validation",
         )
         return self.store.write(out, "validation_results")
 
@@ -206,8 +224,8 @@ class LinkageJob:
     @cached_property
     def geocodes(self) -> DataFrame:
         out = enrich.cached_lookup(
-            self.to_geocode, enrich.GEOCODE, self.geocode_cache, self.tables.lookup_responses(),
-            self.store, "geocode_lookups",
+            self.to_geocode, enrich.GEOCODE, self.geocode_cache, self.service or self.tables.lookup_responses(),
+            self.store, f"{self.name}-geocodes",
         ).withColumn("has_point", F.col("ss_lon").isNotNull() & F.col("ss_lat").isNotNull())
         return self.store.write(out, "geocode_results")
 

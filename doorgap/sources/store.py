@@ -52,8 +52,16 @@ class Store:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    def exists(self, name: str) -> bool:
+    def _on_disk(self, name: str) -> tuple:
         jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hpath))
+        place = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        return place.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), place
+
+    def exists(self, name: str) -> bool:
+        files, place = self._on_disk(name)
+        return bool(files.exists(place))
+
+    def names(self, name: str) -> list[str]:
+        """Names of what lies in folder ``name``, in order; none if there is no such folder."""
+        files, place = self._on_disk(name)
+        return sorted(f.getPath().getName() for f in files.listStatus(place)) if files.exists(place) else []

@@ -7,7 +7,8 @@ voter rolls) are bound by trimmed header name; Parquet sources by name.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import csv
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,27 +68,16 @@ def read_address_points(spark: SparkSession, path: str, fmt: str = "parquet") ->
         return _parquet(spark, path, ADDRESS_SCHEMA)
     if fmt != "csv":
         raise ValueError(f"unsupported address format {fmt!r}")
-    raw = (
-        spark.read.option("header", True)
-        .option("pathGlobFilter", "*.csv")
-        .schema(_header_schema(spark, path, ",", "*.csv"))
-        .csv(path)
-    )
-    found = {c.strip().lower(): c for c in raw.columns}
     wanted = ["hash", "lon", "lat", "number", "street", "unit", "city", "district", "region", "postcode", "id"]
-    missing = [c for c in wanted if c not in found]
-    if missing:
-        raise ValueError(f"address file headers lack {missing}")
 
-    def col(name):
-        c = F.col(f"`{found[name]}`")
-        return c.try_cast("double").alias(name) if name in ("lon", "lat") else c.alias(name)
+    def row(found: dict[str, str]) -> list:
+        columns = {c: F.col(f"`{name}`") for c, name in found.items()}
+        return [(columns[c].try_cast("double") if c in ("lon", "lat") else columns[c]).alias(c) for c in wanted] + [
+            F.col("_metadata.file_name").alias("source_file"),
+            F.col("_metadata.file_modification_time").alias("loaded_at"),
+        ]
 
-    return raw.select(
-        *[col(c) for c in wanted],
-        F.col("_metadata.file_name").alias("source_file"),
-        F.col("_metadata.file_modification_time").alias("loaded_at"),
-    )
+    return _delimited(spark, path, ",", lambda name: name.strip().lower(), wanted, row, suffix=".csv")
 
 
 # Roll-file header names (trimmed, lower-cased, spaces to '_') and the column each fills.
@@ -119,26 +109,71 @@ def read_voter_rolls(spark: SparkSession, paths: str | Sequence[str], fmt: str =
     if fmt != "tsv":
         raise ValueError(f"unsupported voter roll format {fmt!r}")
     aliases = dict(ROLL_HEADERS if headers is None else headers)
-    raw = spark.read.option("header", True).option("sep", "\t").schema(_header_schema(spark, paths, "\t")).csv(paths)
-    found = {}
-    for c in raw.columns:
-        norm = c.strip().lower().replace(" ", "_")
-        found[aliases.get(norm, norm)] = c
-    missing = [c for c in VOTER_COLUMNS if c not in found]
-    if missing:
-        raise ValueError(f"voter roll headers lack {missing}")
-    return raw.select(
-        *[F.col(f"`{found[c]}`").alias(c) for c in VOTER_COLUMNS],
-        F.col("_metadata.file_name").alias("roll_file"),
-    )
-
-
-def _header_schema(spark: SparkSession, paths, sep: str, glob: str | None = None) -> str:
-    """Every header column as text (no inference), in file order."""
-    r = spark.read.option("header", True).option("sep", sep).option("inferSchema", False)
-    if glob:
-        r = r.option("pathGlobFilter", glob)
-    return ", ".join(f"`{c}` string" for c in r.csv(paths).columns)
+
+    def column(name: str) -> str:
+        plain = name.strip().lower().replace(" ", "_")
+        return aliases.get(plain, plain)
+
+    def row(found: dict[str, str]) -> list:
+        return [F.col(f"`{found[c]}`").alias(c) for c in VOTER_COLUMNS] + [F.col("_metadata.file_name").alias("roll_file")]
+
+    return _delimited(spark, paths, "\t", column, VOTER_COLUMNS, row)
+
+
+def _files(spark: SparkSession, path: str, suffix: str) -> Iterator[tuple[str, str]]:
+    """Path and first line of each file that ``path`` (a file, folder or pattern) names; hidden files don't count."""
+    jvm, settings = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    place = jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(settings)
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(settings)
+    open_ = list(files.globStatus(place) or [])
+    while open_:
+        found = open_.pop()
+        name = found.getPath().getName()
+        if name.startswith(("_", ".")):
+            continue
+        if found.isDirectory():
+            open_ += files.listStatus(found.getPath())
+        elif suffix in name:
+            stream, codec = files.open(found.getPath()), codecs.getCodec(found.getPath())
+            if codec:
+                stream = codec.createInputStream(stream)
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            yield found.getPath().toString(), reader.readLine()
+            reader.close()
+
+
+def _delimited(
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    sep: str,
+    column: Callable[[str], str],
+    wanted: Sequence[str],
+    row: Callable[[dict[str, str]], list],
+    suffix: str = "",
+) -> DataFrame:
+    """Rows of delimited text files, each column found by its name in the file's own header.
+
+    Only the first line of each file is read here. Files with equal headers are one scan.
+    ``column`` turns a header name into a column's name, ``row`` makes the result's columns.
+    """
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for path in [paths] if isinstance(paths, str) else paths:
+        for file, header in _files(spark, path, suffix):
+            if header is not None:
+                groups.setdefault(tuple(next(csv.reader([header.lstrip("\ufeff")], delimiter=sep))), []).append(file)
+    if not groups:
+        raise ValueError(f"no file with a header in {paths}")
+    out = None
+    for names, files in groups.items():
+        own = [f"c{i}" for i in range(len(names))]
+        found = {column(name): c for name, c in reversed(list(zip(names, own, strict=True)))}
+        if missing := [c for c in wanted if c not in found]:
+            raise ValueError(f"the header of {files[0]} lacks {missing}")
+        scan = spark.read.option("header", True).option("enforceSchema", True).option("sep", sep)
+        rows = scan.schema(", ".join(f"{c} string" for c in own)).csv(sorted(files)).select(*row(found))
+        out = rows if out is None else out.unionByName(rows)
+    return out
 
 
 def stage_raw_addresses(raw: DataFrame) -> DataFrame:
