@@ -9,7 +9,7 @@ workspace lives under the folder the cluster names in
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +32,7 @@ class Store:
 
     spark: SparkSession
     root: str
+    written: set[str] = field(default_factory=set, compare=False, repr=False)
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "run") -> Store:
@@ -47,11 +48,24 @@ class Store:
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(name))
+        self.written.add(name)
         return self.read(name)
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def release(self, *names: str) -> None:
+        """Free the disk of finished steps: tables that this run wrote and doesn't need again, and shuffle files.
+
+        Spark deletes the shuffle files of a step once the garbage collector of its driver finds the
+        step unreachable. A quiet driver may not collect for half an hour, so it is asked to.
+        """
+        for name in self.written.intersection(names):
+            files, place = self._on_disk(name)
+            files.delete(place, True)
+            self.written.discard(name)
+        self.spark.sparkContext._jvm.System.gc()
+
     def _on_disk(self, name: str) -> tuple:
         jvm = self.spark.sparkContext._jvm
         place = jvm.org.apache.hadoop.fs.Path(self.path(name))
