@@ -85,9 +85,10 @@ def _near_lines(first: DataFrame, docs: DataFrame, store: Store) -> DataFrame:
         .agg(F.collect_list("line_no").alias("places"))
     )
     held = (
-        _same_document(places, docs.select("doc_id", "version", "text").distinct())
+        _same_document(places, docs.select("doc_id", "version", "text"))
         .select("doc_id", "version", F.expr("explode(transform(places, i -> struct(i as line_no, get(split(text, '\\n'), i) as line)))"))
         .select("doc_id", "version", "col.*")
+        .dropDuplicates(["doc_id", "version", "line_no"])  # equal rows are one document
         .withColumn("words", split_words("line"))
         .drop("line")
     )
@@ -95,6 +96,7 @@ def _near_lines(first: DataFrame, docs: DataFrame, store: Store) -> DataFrame:
         F.col("row_index").alias("line"), "words", F.size("words").alias("n")
     )
     edges = f"aggregate(sequence(0, n), 0L, (s, i) -> s + {_edge('i - 1', 'i')})"
+    store.release()
     variants = lines.withColumn("edges", F.expr(edges)).select("line", F.explode(F.expr(VARIANTS)).alias("v")).select("line", "v.*")
     met = variants.groupBy("length", "edges").agg(F.min("line").alias("x"), F.max("line").alias("y")).where("x < y")
     left = F.expr("if(place = 0, words, concat(slice(words, 1, place - 1), slice(words, place + 1, n)))")
@@ -150,6 +152,7 @@ def repeated_lines(docs: DataFrame, store: Store) -> DataFrame:
         seen.groupBy("h", "g", "halves").agg(F.min(at).alias("first"), F.max(at).alias("last")), "distinct-lines"
     )
     near = store.write(_near_lines(each.select("h", "halves", "first.*"), docs, store), "near-lines")
+    store.release("compared-lines", "shared-variants")
     again = (
         each.select("h", "g", "first", (F.col("first") != F.col("last")).alias("repeated"))
         .join(near.withColumn("near", F.lit(True)), ["h", "g"], "left")
@@ -166,12 +169,14 @@ def repeated_lines(docs: DataFrame, store: Store) -> DataFrame:
 
 def without_repeated_lines(docs: DataFrame, store: Store) -> DataFrame:
     """``docs`` without the lines that stand earlier; adds lines_dropped. n_chars, if there, follows the text."""
-    gone = (
+    gone = store.write(
         repeated_lines(docs, store)
         .groupBy("doc_id", "version")
         .agg(F.collect_list("line_no").alias("gone"))
-        .withColumnsRenamed({"doc_id": "_doc_id", "version": "_version"})
+        .withColumnsRenamed({"doc_id": "_doc_id", "version": "_version"}),
+        "lines-that-go",
     )
+    store.release("lines", "distinct-lines", "near-lines")
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("_text"))
     same = F.col("row.doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("_text") == F.col("_version"))
     kept = "array_except(sequence(0, size(lines) - 1), gone)"
