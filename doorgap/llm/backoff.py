@@ -460,8 +460,11 @@ def score_documents(docs: DataFrame, held_out: Column, store: Store, most_freque
         .mapInArrow(partial(_request, vocabulary=vocabulary, buckets=buckets), PACKED),
         "requests",
     )
+    del read, codes, rare
+    store.release("slices", "words", "numbered-words")
     counted = requests.where("bucket >= 0").mapInArrow(_training_pairs, PACKED)
     pairs = store.write(_together(counted, "bucket", buckets).mapInArrow(_merge_pairs, PACKED), "pairs")
+    store.release()
 
     seen = pairs.mapInArrow(_by_count, "times long, n long").groupBy("times").agg(F.sum("n").alias("n")).collect()
     keep = discounts({r["times"]: r["n"] for r in seen})
