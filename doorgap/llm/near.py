@@ -34,7 +34,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorgap.llm.common import table
+from doorgap.llm.common import bounded_batches, table
 from doorgap.llm.components import components
 from doorgap.llm.words import WordHashes
 from doorgap.sources.store import Store
@@ -71,14 +71,14 @@ def signature(shingles: np.ndarray) -> bytes:
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hashes = WordHashes()
     for batch in batches:
-        sets = [shingle_set(hashes.of(t.as_py())) for t in batch["text"]]
+        sizes, digests, signatures = [], [], []
+        for text in batch["text"]:
+            own = shingle_set(hashes.of(text.as_py()))
+            sizes.append(len(own))
+            digests.append(xxhash.xxh3_128_digest(own) if len(own) else None)
+            signatures.append(signature(own) if len(own) else None)
         yield pa.RecordBatch.from_arrays(
-            [
-                batch["doc_id"],
-                pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([xxhash.xxh3_128_digest(s) if len(s) else None for s in sets], pa.binary()),
-                pa.array([signature(s) if len(s) else None for s in sets], pa.binary()),
-            ],
+            [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(signatures, pa.binary())],
             ["doc_id", "n_shingles", "set_hash", "signature"],
         )
 
@@ -188,6 +188,11 @@ def _neighbour_links(members: DataFrame, sets: DataFrame, store: Store, block: i
 
 def near_duplicates(docs: DataFrame, store: Store, block: int = BLOCK_SHINGLES) -> DataFrame:
     """doc_id, n_shingles, component_id (smallest doc_id that links lead to) and kept (it is that document)."""
+    with bounded_batches(docs.sparkSession):
+        return _near_duplicates(docs, store, block)
+
+
+def _near_duplicates(docs: DataFrame, store: Store, block: int) -> DataFrame:
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     signed = store.write(
         texts.mapInArrow(_sign, "doc_id long, n_shingles long, set_hash binary, signature binary"), "signed"

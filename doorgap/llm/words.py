@@ -6,7 +6,7 @@ import numpy as np
 import xxhash
 
 #: Words whose hashes a task remembers.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 100_000
 
 
 class WordHashes(dict):
