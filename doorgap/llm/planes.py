@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
@@ -31,17 +32,22 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from doorgap.llm.common import table
+from doorgap.llm.trie import byte_letters
 from doorgap.sources.store import Store
 
 BLOCK_IDS = 1 << 16
 #: Words whose ids a task remembers.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 600_000
 #: Characters that are looked up together.
 SLICE_CHARS = 4_000_000
 
 #: White space of the tokenizer's split pattern. No token crosses from another character to one of these.
 _SPACE = r"\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+#: Nor does one cross from a Latin letter to one of these marks, so " word" and " word." share their ids.
+_LATIN = r"A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+_WORD = re.compile(rf"[{_SPACE}]*(?:[{_LATIN}]+(?=[.,;:!?*#$%&])|[^{_SPACE}]+)|[{_SPACE}]+")
+#: What the split pattern leaves whole. The tokenizer's model takes it without looking for words first.
+_ONE_WORD = re.compile(f" ?[{_LATIN}]+")
 
 CHUNK = pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("n", pa.int32()), ("whole", pa.bool_())])
 BLOCKS = (
@@ -63,17 +69,30 @@ class Encoder:
 
     def __init__(self, path: str) -> None:
         self.tokenizer, self.known = _tokenizer(path), {}
+        self.letters = str.maketrans({b: letter for letter, b in byte_letters().items()})
 
     def encode(self, texts: list[str]) -> list[bytes]:
         words = [_WORD.findall(t) for t in texts]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        new = list({w for own in words for w in own}.difference(self.known))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+        mixed, tokens = [], self.tokenizer.model.tokenize
+        for word in {w for own in words for w in own}.difference(self.known):
+            if _ONE_WORD.fullmatch(word):
+                ids = [t.id for t in tokens(word.encode().decode("latin-1").translate(self.letters))]
+                self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
+            else:
+                mixed.append(word)
+        for word, found in zip(mixed, self.tokenizer.encode_batch_fast(mixed, add_special_tokens=False), strict=True):
             self.known[word] = np.array(found.ids, "<u4").tobytes()
         return [b"".join(map(self.known.__getitem__, own)) for own in words]
 
 
+@lru_cache(maxsize=2)
+def _encoder(path: str) -> Encoder:
+    """One encoder for all tasks of a worker, so that they share what it knows."""
+    return Encoder(path)
+
+
 def to_planes(ids: np.ndarray, planes: str = "byte") -> list[bytes]:
     """The ids' first bytes (or bits), second ones, and so on, each compressed."""
     rows = ids.astype("<u4").view(np.uint8).reshape(len(ids), 4)
@@ -106,7 +125,7 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int | None
 
 
 def _write(batches: Iterator[pa.RecordBatch], path: str, end_id: int, planes: str) -> Iterator[pa.RecordBatch]:
-    encoder, end = Encoder(path), np.array([end_id], "<u4").tobytes()
+    encoder, end = _encoder(path), np.array([end_id], "<u4").tobytes()
     part, block, first, at = TaskContext.get().partitionId(), 0, 0, 0
     held, chunks, room = [], [], BLOCK_IDS
 
