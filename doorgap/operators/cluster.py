@@ -3,7 +3,9 @@
 1. Core distance: the k-th nearest distance of each point, itself included
    (:func:`doorgap.operators.spatial.kth_nearest_distance`).
 2. Minimum spanning tree of the mutual reachability graph,
-   ``w(a, b) = max(core(a), core(b), d(a, b))``, by Borůvka rounds. In each
+   ``w(a, b) = max(core(a), core(b), d(a, b))``. Points at one place are linked
+   first, then points inside blocks (:mod:`doorgap.operators.blocks`). What
+   the blocks leave apart is joined by Borůvka rounds. In each
    round every component finds its lightest outgoing edge with a grid search
    of doubling cell size s: at size s the edges with weight <= s are exactly
    the pairs with both cores <= s and distance <= s, all of which lie in
@@ -22,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doorgap.operators.blocks import BLOCK_POINTS, block_forest
 from doorgap.operators.spatial import neighbours
 from doorgap.sources.store import Store
 
@@ -47,25 +50,28 @@ def resolve_roots(parent: DataFrame, store: Store, name: str) -> DataFrame:
 
 
 def mutual_reachability_mst(points: DataFrame, store: Store, id_col: str = "id", x: str = "x", y: str = "y",
-                            core: str = "core", growth: float = 4.0) -> DataFrame:
+                            core: str = "core", growth: float = 4.0, block: int = BLOCK_POINTS) -> DataFrame:
     """Edges (u, v, w) of a minimum spanning tree under mutual reachability.
 
     No edge is lighter than the smallest core distance, nor (after a round)
     than the lightest edge chosen in the previous round, so each round's
     search starts there and grows the cell size by ``growth``.
     """
-    pts = store.write(
-        points.select(F.col(id_col).cast("long").alias("id"), F.col(x).alias("x"), F.col(y).alias("y"),
-                      F.col(core).alias("core")),
-        "mst_points",
+    every = points.select(F.col(id_col).cast("long").alias("id"), F.col(x).alias("x"), F.col(y).alias("y"),
+                          F.col(core).alias("core"))
+    pts = store.write(every.groupBy("x", "y").agg(F.min("id").alias("id"), F.min("core").alias("core")), "mst_points")
+    # no link of a point is lighter than its core distance, which all points at its place share
+    twins = store.write(
+        every.join(pts.select("x", "y", F.col("id").alias("u")), ["x", "y"]).where("id != u")
+        .select("u", F.col("id").alias("v"), F.col("core").alias("w")),
+        "mst_twins",
     )
     st = pts.agg(
         F.count(F.lit(1)).alias("n"), F.min("core").alias("c0"), F.max("core").alias("c1"),
         F.min("x").alias("x0"), F.max("x").alias("x1"), F.min("y").alias("y0"), F.max("y").alias("y1"),
     ).first()
-    empty = pts.sparkSession.createDataFrame([], "u long, v long, w double")
-    if st["n"] is None or st["n"] < 2:
-        return empty
+    if st["n"] < 2:
+        return twins
     span = max(st["x1"] - st["x0"], st["y1"] - st["y0"], 0.0)
     tiny = span * 2.0**-30 if span > 0 else 1e-12
     lowest = max(st["c0"], tiny)
@@ -74,9 +80,10 @@ def mutual_reachability_mst(points: DataFrame, store: Store, id_col: str = "id",
         lowest = max(min(positive or tiny, span / 1024.0 or tiny), tiny)
     top = max(span, st["c1"], tiny) * 2.0
 
-    comp = store.write(pts.select("id", F.col("id").alias("comp")), "mst_comp_r0")
-    n_comp = st["n"]
-    rounds = []
+    forest = block_forest(pts, store, block)
+    comp = forest.select("id", "comp")
+    n_comp = comp.select("comp").distinct().count()
+    rounds = [twins, forest.where("u is not null").select("u", "v", "w")]
     r = 0
     while n_comp > 1:
         r += 1
@@ -155,7 +162,7 @@ def mutual_reachability_mst(points: DataFrame, store: Store, id_col: str = "id",
         )
         n_comp = comp.select("comp").distinct().count()
         lowest = max(chosen.agg(F.min("w")).first()[0], tiny)
-    out = rounds[0] if rounds else empty
+    out = rounds[0]
     for e in rounds[1:]:
         out = out.unionByName(e)
     return store.write(out.distinct(), "mst_edges")

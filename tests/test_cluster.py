@@ -45,17 +45,18 @@ def _groups(seed=5):
     return pts
 
 
-def _spark_tree(spark, pts, k):
+def _spark_tree(spark, pts, k, block=10_000):
     df = spark.createDataFrame(pts, "id long, x double, y double")
     store = Store.fresh(spark, "test-mst")
     cores = spatial.kth_nearest_distance(df, "id", "x", "y", df, "x", "y", k=k)
     p = df.join(cores.withColumnRenamed("distance", "core"), "id")
-    return p, cluster.mutual_reachability_mst(p, store), store
+    return p, cluster.mutual_reachability_mst(p, store, block=block), store
 
 
-def test_tree_weight_equals_prim(spark):
+@pytest.mark.parametrize("block", [12, 10_000])
+def test_tree_weight_equals_prim(spark, block):
     pts = _groups()
-    p, edges, _ = _spark_tree(spark, pts, 5)
+    p, edges, _ = _spark_tree(spark, pts, 5, block)
     core, total = _brute(pts, 5)
     got = dict((r.id, r.core) for r in p.collect())
     assert all(got[i] == pytest.approx(core[i]) for i, _, _ in pts)
