@@ -13,7 +13,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
@@ -24,7 +24,8 @@ Service = Callable[[DataFrame], DataFrame]
 Client = Callable[[str, str], list[dict]]
 
 FIELDS = ["rdi", "vacant", "active", "latitude", "longitude"]
-COLUMNS = [column.split()[0] for column in LOOKUP_SCHEMA.split(", ")]
+_KINDS = {"string": pa.string(), "int": pa.int32(), "double": pa.float64(), "timestamp": pa.timestamp("us", "UTC")}
+ANSWERS = pa.schema([(name, _KINDS[kind]) for name, kind in map(str.split, LOOKUP_SCHEMA.split(", "))])
 
 
 class AnswerLog:
@@ -63,31 +64,27 @@ def called_service(connect: Callable[[], Client], log: str, calls_at_once: int =
     gives an ``error`` answer, which is not logged.
     """
 
-    def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         client, answers = connect(), AnswerLog(log)
         for batch in batches:
             rows = []
-            for line, zip_code in zip(batch["street_line"], batch["zip_code"], strict=True):
+            for address in batch.to_pylist():
+                line, zip_code = address["street_line"], address["zip_code"]
                 found = answers.read(line, zip_code)
                 if found is None:
                     try:
                         now = datetime.datetime.now(datetime.timezone.utc).isoformat()
                         found = [{c: one.get(c) for c in FIELDS} | {"at": now} for one in client(line, zip_code)]
                     except Exception:  # whatever a client raises, the address has no answer yet
-                        rows.append({"street_line": line, "zip_code": zip_code, "status": "error"})
+                        rows.append(address | {"status": "error"})
                         continue
                     answers.write(line, zip_code, found)
                 for index, one in enumerate(found):
-                    rows.append({
-                        "street_line": line, "zip_code": zip_code, "candidate_index": index, "status": "ok",
-                        "responded_at": pd.Timestamp(one["at"]), **{c: one[c] for c in FIELDS},
-                    })
-            frame = pd.DataFrame(rows, columns=COLUMNS)
-            yield frame.astype({"candidate_index": "Int32", "latitude": float, "longitude": float}).assign(
-                responded_at=pd.to_datetime(frame["responded_at"], utc=True)
-            )
+                    when = datetime.datetime.fromisoformat(one.pop("at"))
+                    rows.append(address | one | {"candidate_index": index, "status": "ok", "responded_at": when})
+            yield pa.RecordBatch.from_pylist(rows, ANSWERS)
 
     def answer(addresses: DataFrame) -> DataFrame:
-        return addresses.select("street_line", "zip_code").distinct().repartition(calls_at_once).mapInPandas(call, LOOKUP_SCHEMA)
+        return addresses.select("street_line", "zip_code").distinct().repartition(calls_at_once).mapInArrow(call, LOOKUP_SCHEMA)
 
     return answer
