@@ -7,11 +7,12 @@ That gives every pattern a probability of being poor. A linear scorer on hashed
 and word shapes learns these probabilities and then judges every document, also where
 labellers had nothing to say.
 
-Vote counts cover all documents. The scorer is fitted on about ``TRAINING_DOCUMENTS``
-of them, drawn by a hash of their id; that bounds what passes through the driver.
+Vote counts cover all documents. The scorer is fitted on ``TRAINING_DOCUMENTS`` of them at
+most, drawn by a hash of their id and text; that bounds what passes through the driver.
 
 A document without words, or with a null text, can't be judged: its score is null and
-it is kept. Repeated rows get equal scores. Other columns are not read.
+it is kept. Repeated rows get equal scores, and so do equal texts whose ids are missing or
+differ. An empty table gives no rows. Other columns are not read.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
 from operator import eq
 
 import numpy as np
@@ -32,8 +34,9 @@ from doorgap.llm.common import table
 
 TRAINING_DOCUMENTS = 6000
 BUCKETS = 1 << 15
-#: Feature of words that repeat the word before.
-REPEAT = BUCKETS
+#: Features besides words: how many repeat the word before, and how many occurred before at all.
+REPEAT, SAME = BUCKETS, BUCKETS + 1
+WEIGHTS = BUCKETS + 3  # the last one is the bias
 #: Words whose weights a task remembers.
 KNOWN_WORDS = 300_000
 
@@ -47,23 +50,32 @@ LABELLERS = (
     ("separators", 0.05, 0.20),  # marks that stand alone
     ("repeats", 0.05, 0.25),  # words equal to the one before
     ("long words", 0.75, 0.93),  # words of more than three letters; prose needs short ones
-    ("sameness", 0.70, 0.85),  # words that occurred before in the document
+    ("sameness", 0.70, 0.85),  # words that occurred before, within parts of about BLOCK_WORDS words
 )
 #: Most of the fine documents that a labeller may call poor. Without it, a fault that only one
 #: labeller sees would be taken for a habit of fine documents.
 FALSE_ALARMS = 0.002
 #: Each labeller looks for one fault, so at least this share of poor documents may look fine to it.
 OTHER_FAULTS = 0.8
-#: Shorter documents get no vote.
-LEAST_WORDS = 8
+#: Ordinary words that each document is taken to have besides its own, so that two or three words decide little.
+USUAL_WORDS = 2
+#: Sameness is measured in parts of equal length, since any long text repeats most of its words.
+BLOCK_WORDS = 200
 
 _PLAIN = re.compile(r"[\"'(\[«„“¿¡]*[^\W_]+(?:[-'’.,:/@][^\W_]+)*[\"')\]»“”]*[.,;:!?…]?[\"')\]»“”]*")
 _DOUBLED = re.compile(r"([^\w\s])\1$")
 
 
+def sameness(words: list[str]) -> int:
+    """Words that occurred before in their part of the text."""
+    parts = -(-len(words) // BLOCK_WORDS)
+    ends = [len(words) * i // parts for i in range(parts + 1)]
+    return len(words) - sum(len(set(words[start:end])) for start, end in zip(ends, ends[1:]))
+
+
 def shares(words: list[str]) -> list[float]:
     """What each labeller measures, in their order."""
-    n, seen = len(words), {}
+    n, seen = len(words) + USUAL_WORDS, {}
     for w in words:
         seen[w] = seen.get(w, 0) + 1
 
@@ -77,7 +89,7 @@ def shares(words: list[str]) -> list[float]:
         share(lambda w: not any(map(str.isalnum, w))),
         sum(map(eq, words, words[1:])) / n,
         share(lambda w: len(w) > 3),
-        1 - len(seen) / n if n < 400 else 0.5,
+        sameness(words) / n,
     ]
 
 
@@ -85,7 +97,7 @@ def votes(text: str | None) -> int:
     """The labellers' votes as digits of a base-3 number, the first labeller's lowest."""
     words = (text or "").split()
     pattern = 0
-    measured = shares(words) if len(words) >= LEAST_WORDS else None
+    measured = shares(words) if words else None
     for i in reversed(range(len(LABELLERS))):
         _, fine, poor = LABELLERS[i]
         vote = NOTHING if not measured else POOR if measured[i] >= poor else FINE if measured[i] <= fine else NOTHING
@@ -114,6 +126,9 @@ def label_model(patterns: np.ndarray, counts: np.ndarray, steps: int = 200) -> t
         rates /= rates.sum(axis=2, keepdims=True)
         rates[:, 1, POOR] = np.minimum(rates[:, 1, POOR], FALSE_ALARMS)
         rates[:, 0, FINE] = np.maximum(rates[:, 0, FINE], OTHER_FAULTS)
+        # a poor document is called poor once on average, or in a clean corpus the class would come to mean nothing
+        called = rates[:, 0, POOR] / min(1.0, rates[:, 0, POOR].sum())
+        rates[:, 0, POOR], rates[:, 0, FINE] = called, np.minimum(rates[:, 0, FINE], 1.001 - called)
         share = (weight.sum(axis=1) + 1) / (counts.sum() + 2)
         # what a labeller leaves open says nothing about the class
         likely = np.log(share) + np.einsum("plv,lcv->pc", said[:, :, :NOTHING], np.log(rates[:, :, :NOTHING]))
@@ -123,12 +138,8 @@ def label_model(patterns: np.ndarray, counts: np.ndarray, steps: int = 200) -> t
 
 def shape(word: str) -> str:
     """Kinds of characters in a word, each run once: ``Half-way,`` is ``Aa-a,``."""
-    kinds = ("A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in word[:40])
-    out = ""
-    for kind in kinds:
-        if not out.endswith(kind):
-            out += kind
-    return out
+    kinds = ("A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in word)
+    return "".join(kind for kind, _ in groupby(kinds))
 
 
 def features(word: str) -> tuple[int, int]:
@@ -141,7 +152,7 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in batch["text"]:
             words = (text.as_py() or "").split()
             if words:
-                found = [f for w in words for f in features(w)] + [REPEAT] * sum(map(eq, words, words[1:]))
+                found = [f for w in words for f in features(w)] + [REPEAT] * sum(map(eq, words, words[1:])) + [SAME] * sameness(words)
                 place, n = np.unique(found, return_counts=True)
                 patterns.append(votes(text.as_py()))
                 places.append(place.astype(np.int32).tobytes())
@@ -156,11 +167,11 @@ def fit_scorer(places: list[np.ndarray], values: list[np.ndarray], poor: np.ndar
     """Weights of a logistic scorer, the bias last, fitted to soft labels."""
     row = np.repeat(np.arange(len(places)), [len(p) for p in places])
     place, value = np.concatenate(places), np.concatenate(values).astype(float)
-    weights, first, second = (np.zeros(BUCKETS + 2) for _ in range(3))
+    weights, first, second = (np.zeros(WEIGHTS) for _ in range(3))
     for step in range(1, steps + 1):
         score = np.bincount(row, value * weights[place], len(poor)) + weights[-1]
         error = (1 / (1 + np.exp(-np.clip(score, -50, 50))) - poor) / len(poor)
-        slope = np.bincount(place, value * error[row], BUCKETS + 2) + 1e-6 * weights
+        slope = np.bincount(place, value * error[row], WEIGHTS) + 1e-6 * weights
         slope[-1] = error.sum()
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
         weights = weights - 0.2 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
@@ -184,7 +195,8 @@ def _score(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[p
         out: list[float | None] = []
         for text in batch["text"]:
             if words := (text.as_py() or "").split():
-                total = sum(map(known.__getitem__, words)) + weights[REPEAT] * sum(map(eq, words, words[1:]))
+                total = sum(map(known.__getitem__, words)) + weights[SAME] * sameness(words)
+                total += weights[REPEAT] * sum(map(eq, words, words[1:]))
                 out.append(float(1 / (1 + np.exp(-np.clip(total / len(words) + weights[-1], -50, 50)))))
             else:
                 out.append(None)
@@ -196,14 +208,15 @@ def fit_quality(docs: DataFrame) -> np.ndarray:
     docs = docs.select("doc_id", "text")
     seen = docs.select("text").mapInArrow(_vote, "pattern int, n long").groupBy("pattern").agg(F.sum("n").alias("n")).collect()
     if not seen:
-        return np.zeros(BUCKETS + 2)
+        return np.zeros(WEIGHTS)
     patterns, counts = np.array([r["pattern"] for r in seen]), np.array([r["n"] for r in seen], float)
     poor, _ = label_model(patterns, counts)
-    share = min(1.0, TRAINING_DOCUMENTS / counts.sum())
-    drawn = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < int(share * (1 << 40)))
+    aim = TRAINING_DOCUMENTS - 5 * TRAINING_DOCUMENTS**0.5  # so that the limit only meets rows with equal hashes
+    share = min(1.0, aim / counts.sum())
+    drawn = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) < int(share * (1 << 40))).limit(TRAINING_DOCUMENTS)
     examples = drawn.select("text").mapInArrow(_examples, "pattern int, places binary, shares binary").collect()
     if not examples:
-        return np.zeros(BUCKETS + 2)
+        return np.zeros(WEIGHTS)
     known = dict(zip(patterns.tolist(), poor, strict=True))
     return fit_scorer(
         [np.frombuffer(r["places"], np.int32) for r in examples],
