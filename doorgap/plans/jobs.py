@@ -76,7 +76,7 @@ def load_shapefiles(spark: SparkSession, folder: str) -> DataFrame:
     Files that cannot be read are listed with the problem in the table ``unreadable_shapefiles`` beside them.
     """
     store = Store.fresh(spark, "shapefiles")
-    parsed = store.write(parse_shapefiles(Tables(spark, folder).boundary_files()), "parsed_shapefiles")
+    parsed = store.write(parse_shapefiles(Tables(spark, folder).boundary_files(), store), "parsed_shapefiles")
     store.write(parsed.where("problem is not null").select("layer_file", "problem"), "unreadable_shapefiles")
     shapes = parsed.where("problem is null").drop("problem")
     shapes.write.partitionBy("layer_file").parquet(store.path("shapefile_boundaries"))

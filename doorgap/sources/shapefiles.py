@@ -1,6 +1,7 @@
 """Polygon shapefiles, delivered as the bytes of their ``.shp``, ``.shx``, ``.dbf`` and ``.prj`` files.
 
-A shapefile is read by one task; files are dealt over the cluster. Its rings come in any
+The index file tells where records stand, so a task only cuts a shapefile into ranges of
+records; the ranges are dealt over the cluster and decoded there. Rings come in any
 order: a clockwise ring is a shell and starts a part, a counter-clockwise one is a hole of
 the smallest shell around it. A hole without a shell around it becomes a part of its own,
 after the others. A null shape keeps its row, with a null geometry.
@@ -19,13 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorgap.functions.geometry import GEOMETRY_TYPE, project_geometry
+from doorgap.sources.store import Store
 
 FILE_CODE = 9994
 NULL_SHAPE = 0
 #: Polygon, and polygon with heights or measures, which follow the part that is read here.
 POLYGONS = (5, 15, 25)
-#: Records that are handed to Spark together.
-BATCH_RECORDS = 500
+#: Records, and about how many bytes of them, that are decoded together.
+RANGE_RECORDS, RANGE_BYTES = 500, 1 << 20
 
 _VERTEX = pa.struct([("x", pa.float64()), ("y", pa.float64())])
 _OUTPUT = pa.schema(
@@ -85,83 +87,118 @@ def arrange_rings(rings: list[np.ndarray]) -> list[list[np.ndarray]]:
     return [*parts.values(), *alone]
 
 
-def read_shapes(shp: bytes, shx: bytes) -> Iterator[list[list[np.ndarray]] | None]:
-    """The parts of each record, None for a null shape; the index file says where records stand."""
+def read_shape(record: bytes, number: int) -> list[list[np.ndarray]] | None:
+    """The parts of a record, None for a null shape. ``record`` begins with its number and length."""
+    if len(record) < 12 or struct.unpack_from(">ii", record) != (number, (len(record) - 8) // 2):
+        raise ValueError(f"record {number} is not where the index says")
+    kind = struct.unpack_from("<i", record, 8)[0]
+    if kind == NULL_SHAPE:
+        return None
+    if kind not in POLYGONS:
+        raise ValueError(f"record {number} is no polygon")
+    n_rings, n_points = struct.unpack_from("<ii", record, 44)
+    starts = np.frombuffer(record, "<i4", n_rings, 52)
+    points = np.frombuffer(record, "<f8", 2 * n_points, 52 + 4 * n_rings).reshape(-1, 2)
+    ends = np.append(starts[1:], n_points)
+    if n_rings and (starts[0] != 0 or (ends - starts < 1).any()):
+        raise ValueError(f"record {number} has broken rings")
+    return arrange_rings([points[a:b] for a, b in zip(starts, ends, strict=True)])
+
+
+def attribute_fields(head: bytes) -> tuple[list[tuple[str, int, int]], int]:
+    """Name and place in a row of each field, and the width of a row, from the head of an attribute table."""
+    width, fields, at = struct.unpack_from("<H", head, 10)[0], [], 1
+    for field in range(32, len(head) - 1, 32):
+        if head[field] == 0x0D:
+            break
+        name = head[field : field + 11].split(b"\0")[0].decode().strip().lower()
+        fields.append((name, at, at + head[field + 16]))
+        at += head[field + 16]
+    if at != width:
+        raise ValueError("the attribute table is cut short")
+    return fields, width
+
+
+def record_ranges(shp: bytes, shx: bytes, dbf: bytes) -> Iterator[dict]:
+    """A shapefile's records as ranges: number of the first one, their bytes, and their rows of attributes."""
     if struct.unpack_from(">i", shp)[0] != FILE_CODE or struct.unpack_from(">i", shx)[0] != FILE_CODE:
         raise ValueError("not a shapefile")
     if (len(shx) - 100) % 8:
         raise ValueError("the index is cut short")
-    for number, (at, words) in enumerate(struct.iter_unpack(">ii", shx[100:]), 1):
-        start, end = 2 * at + 8, 2 * (at + words) + 8
-        if at < 50 or words < 2 or end > len(shp) or struct.unpack_from(">ii", shp, 2 * at) != (number, words):
-            raise ValueError(f"record {number} is not where the index says")
-        record = shp[start:end]
-        kind = struct.unpack_from("<i", record)[0]
-        if kind == NULL_SHAPE:
-            yield None
-            continue
-        if kind not in POLYGONS:
-            raise ValueError(f"record {number} is no polygon")
-        n_rings, n_points = struct.unpack_from("<ii", record, 36)
-        starts = np.frombuffer(record, "<i4", n_rings, 44)
-        points = np.frombuffer(record, "<f8", 2 * n_points, 44 + 4 * n_rings).reshape(-1, 2)
-        ends = np.append(starts[1:], n_points)
-        if n_rings and (starts[0] != 0 or (ends - starts < 1).any()):
-            raise ValueError(f"record {number} has broken rings")
-        yield arrange_rings([points[a:b] for a, b in zip(starts, ends, strict=True)])
-
-
-def read_attributes(dbf: bytes) -> Iterator[list[dict[str, str]]]:
-    """Name and text value of each field, row by row."""
-    n_rows, first, width = struct.unpack_from("<IHH", dbf, 4)
-    fields, at = [], 1
-    for field in range(32, first - 1, 32):
-        if dbf[field] == 0x0D:
-            break
-        name = dbf[field : field + 11].split(b"\0")[0].decode().strip().lower()
-        fields.append((name, at, at + dbf[field + 16]))
-        at += dbf[field + 16]
-    if at != width or len(dbf) < first + n_rows * width:
+    n_rows, first = struct.unpack_from("<IH", dbf, 4)
+    head = dbf[:first]
+    _, width = attribute_fields(head)
+    if len(dbf) < first + n_rows * width:
         raise ValueError("the attribute table is cut short")
-    for start in range(first, first + n_rows * width, width):
-        row = dbf[start : start + width]
-        yield [{"name": name, "value": row[a:b].decode().strip(" \0")} for name, a, b in fields]
+    places = [(2 * at, 2 * (at + words) + 8) for at, words in struct.iter_unpack(">ii", shx[100:])]
+    if len(places) != n_rows:
+        raise ValueError(f"{len(places)} shapes, but {n_rows} rows of attributes")
+    start = size = 0
+    for i, (at, end) in enumerate(places, 1):
+        size += end - at
+        if i == n_rows or i - start == RANGE_RECORDS or size >= RANGE_BYTES:
+            yield {
+                "first": start + 1, "records": [shp[a:b] for a, b in places[start:i]],
+                "head": head, "rows": dbf[first + start * width : first + i * width],
+            }
+            start, size = i, 0
+
+
+_RANGE = pa.schema(
+    [
+        ("layer_file", pa.string()), ("first", pa.int64()), ("projected", pa.bool_()), ("records", pa.list_(pa.binary())),
+        ("head", pa.binary()), ("rows", pa.binary()), ("problem", pa.string()),
+    ]
+)
+_RANGE_TYPE = "layer_file string, first long, projected boolean, records array<binary>, head binary, rows binary, problem string"
+_BROKEN = (ValueError, IndexError, struct.error)
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(len(batch)):
+            name, shp, shx, dbf, prj = (batch[c][at].as_py() for c in ("layer_file", "shp", "shx", "dbf", "prj"))
+            try:
+                projected = (prj or b"").decode("utf-8-sig").lstrip().upper().startswith("PROJ")
+                for part in record_ranges(shp or b"", shx or b"", dbf or b""):
+                    yield pa.RecordBatch.from_pylist([part | {"layer_file": name, "projected": projected}], _RANGE)
+            except _BROKEN as error:
+                yield pa.RecordBatch.from_pylist([{"layer_file": name, "problem": str(error)}], _RANGE)
 
 
 def _vertices(parts: list[list[np.ndarray]] | None) -> list | None:
     return parts and [[[{"x": x, "y": y} for x, y in ring.tolist()] for ring in part] for part in parts]
 
 
-def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(len(batch)):
-            name, shp, shx, dbf, prj = (batch[c][at].as_py() for c in ("layer_file", "shp", "shx", "dbf", "prj"))
+            part = {c: batch[c][at].as_py() for c in batch.schema.names}
+            about, rows = {"layer_file": part["layer_file"], "projected": part["projected"]}, []
             try:
-                shapes, attributes = list(read_shapes(shp or b"", shx or b"")), list(read_attributes(dbf or b""))
-                projected = (prj or b"").decode("utf-8-sig").lstrip().upper().startswith("PROJ")
-                if len(shapes) != len(attributes):
-                    raise ValueError(f"{len(shapes)} shapes, but {len(attributes)} rows of attributes")
-            except (ValueError, IndexError, struct.error) as error:
-                yield pa.RecordBatch.from_pylist([{"layer_file": name, "problem": str(error)}], _OUTPUT)
-                continue
-            for start in range(0, len(shapes), BATCH_RECORDS):
-                rows = [
-                    {
-                        "layer_file": name, "record": i + 1, "attributes": attributes[i], "projected": projected,
-                        "geom": _vertices(shapes[i]),
-                    }
-                    for i in range(start, min(start + BATCH_RECORDS, len(shapes)))
-                ]
-                yield pa.RecordBatch.from_pylist(rows, _OUTPUT)
-
-
-def parse_shapefiles(files: DataFrame) -> DataFrame:
+                if part["problem"]:
+                    raise ValueError(part["problem"])
+                fields, width = attribute_fields(part["head"])
+                for i, record in enumerate(part["records"]):
+                    row = part["rows"][i * width : (i + 1) * width]
+                    values = [{"name": name, "value": row[a:b].decode().strip(" \0")} for name, a, b in fields]
+                    geom = _vertices(read_shape(record, part["first"] + i))
+                    rows.append(about | {"record": part["first"] + i, "attributes": values, "geom": geom})
+            except _BROKEN as error:
+                rows = [{"layer_file": part["layer_file"], "problem": str(error)}]
+            yield pa.RecordBatch.from_pylist(rows, _OUTPUT)
+
+
+def parse_shapefiles(files: DataFrame, store: Store) -> DataFrame:
     """One row per record with its geometry in EPSG:4326; unreadable files have one row with ``problem`` set.
 
     Coordinates are in EPSG:3081 metres if the ``.prj`` file describes a projection, else in degrees.
     """
-    dealt = files.select("layer_file", "shp", "shx", "dbf", "prj").repartition("layer_file")
+    ranges = files.select("layer_file", "shp", "shx", "dbf", "prj").mapInArrow(_cut, _RANGE_TYPE)
+    read = store.write(ranges.repartition("layer_file", "first").mapInArrow(_decode, _OUTPUT_TYPE), "shapefile-records")
+    broken = read.where("problem is not null").groupBy("layer_file").agg(F.min("problem").alias("why"))
     degrees = F.when(F.col("projected"), project_geometry("geom", 3081, 4326)).otherwise(F.col("geom"))
-    return dealt.mapInArrow(_read, _OUTPUT_TYPE).select(
+    shapes = read.join(broken, "layer_file", "left_anti").select(
         "layer_file", "record", "attributes", F.lit(4326).alias("srid"), degrees.alias("geom"), "problem"
     )
+    return shapes.unionByName(broken.select("layer_file", F.col("why").alias("problem")), allowMissingColumns=True)

@@ -4,7 +4,9 @@ import struct
 
 import pytest
 
+from doorgap.sources import shapefiles
 from doorgap.sources.shapefiles import parse_shapefiles
+from doorgap.sources.store import Store
 
 SQUARE = [(0.0, 0.0), (0.0, 10.0), (10.0, 10.0), (10.0, 0.0), (0.0, 0.0)]  # clockwise
 HOLE = [(2.0, 2.0), (8.0, 2.0), (8.0, 8.0), (2.0, 8.0), (2.0, 2.0)]
@@ -41,7 +43,7 @@ def parsed(spark):
     uneven = shapefile("uneven", [[SQUARE]], ["a", "b"])
     files = [good, metres, (short[0], short[1][:-9], *short[2:]), uneven, ("empty", None, b"", None, None)]
     df = spark.createDataFrame(files, "layer_file string, shp binary, shx binary, dbf binary, prj binary")
-    return parse_shapefiles(df).collect()
+    return parse_shapefiles(df, Store.fresh(spark, "test-shapes")).collect()
 
 
 def test_holes_follow_their_shell_and_islands_are_parts(parsed):
@@ -60,3 +62,14 @@ def test_unreadable_files_give_one_problem_each(parsed):
     problems = sorted(r.layer_file for r in parsed if r.problem is not None)
     assert problems == ["empty", "short", "uneven"]
     assert all(r.record is None for r in parsed if r.problem is not None) and len(parsed) == 6
+
+
+def test_a_large_layer_is_decoded_in_ranges():
+    squares = [[[(x + i, y) for x, y in SQUARE]] if i % 9 else None for i in range(1203)]
+    _, shp, shx, dbf, _ = shapefile("large", squares, [f"n{i}" for i in range(1203)])
+    ranges = list(shapefiles.record_ranges(shp, shx, dbf))
+    assert [r["first"] for r in ranges] == [1, 501, 1001]
+    fields, width = shapefiles.attribute_fields(ranges[2]["head"])
+    assert width == 9 and ranges[2]["rows"][:9].split() == [b"n1000"]
+    shapes = [shapefiles.read_shape(record, r["first"] + i) for r in ranges for i, record in enumerate(r["records"])]
+    assert [s and s[0][0][0, 0] for s in shapes] == [i if i % 9 else None for i in range(1203)]
