@@ -36,7 +36,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorgap.llm.common import numbered, table
+from doorgap.llm.common import bounded_batches, numbered, table
 from doorgap.llm.words import WordHashes
 from doorgap.sources.store import Store
 
@@ -440,6 +440,11 @@ def score_documents(docs: DataFrame, held_out: Column, store: Store, most_freque
     training documents nothing is known and both scores are no guide. ``most_frequent``
     bounds the words that every task holds in memory; it doesn't change the scores.
     """
+    with bounded_batches(docs.sparkSession):
+        return _score_documents(docs, held_out, store, most_frequent)
+
+
+def _score_documents(docs: DataFrame, held_out: Column, store: Store, most_frequent: int) -> DataFrame:
     docs = docs.select("doc_id", F.col("text").cast("binary").alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     training = docs.where("not held_out").select("text")
     counts = store.write(

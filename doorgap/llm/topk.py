@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ QUERY_ROWS, CANDIDATE_ROWS = 256, 8192
 BINS = 4096
 #: Float products of whole numbers are exact up to here.
 EXACT = 1 << 53
+#: Scores stay below this; components so large that they could lead beyond it are held at the largest safe value.
+LARGEST_SCORE = 1 << 62
 
 
 def _pack(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
@@ -126,6 +129,10 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, store: Store) -> DataFra
     largest, dims = vectors.agg(
         F.max(F.greatest(F.abs(F.array_max("vector")), F.abs(F.array_min("vector")))), F.max(F.size("vector"))
     ).first()
+    most = isqrt(LARGEST_SCORE // max(int(dims or 0), 1))
+    if int(largest or 0) > most:
+        held = F.transform("vector", lambda x: F.greatest(F.least(x, F.lit(most)), F.lit(-most)))
+        vectors, largest = store.write(vectors.withColumn("vector", held), "held-vectors"), most
     bound = int(largest or 0) ** 2 * int(dims or 0)
     exact = bound < EXACT
 
@@ -180,7 +187,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, store: Store) -> DataFra
 def whole_numbers(embedding: Column) -> Column:
     """Components as floor(256 x); null if a component is null or not finite."""
     bad = F.exists(embedding, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    return F.when(~bad, F.transform(embedding, lambda x: F.floor(x.cast("double") * 256)))
+    held = F.lit(float(LARGEST_SCORE))
+    return F.when(~bad, F.transform(embedding, lambda x: F.floor(F.greatest(F.least(x.cast("double") * 256, held), -held))))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -95,3 +95,11 @@ def test_top_k(spark, store):
     found = topk.top_k(vectors, F.col("vec_id") % 50 == 0, 5, store).collect()
     assert {(r["query_id"], r["rank"]): (r["vec_id"], r["score"]) for r in found} == want
     assert topk.top_k(vectors.limit(0), F.col("vec_id") % 50 == 0, 5, store).count() == 0
+
+
+def test_top_k_of_very_large_components(spark, store):
+    rows = [(0, [1e20, 1.0]), (1, [1e20, 0.0]), (2, [-1e20, 0.0]), (3, [1.0, 2.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    vectors = df.select("vec_id", topk.whole_numbers(F.col("embedding")).alias("vector"))
+    found = topk.top_k(vectors, F.col("vec_id") == 0, 5, store).orderBy("rank").collect()
+    assert [r["vec_id"] for r in found] == [1, 3, 2]
