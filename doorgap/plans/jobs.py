@@ -669,8 +669,8 @@ def canvass_turfs(spark: SparkSession, folder: str, most: int = 50) -> DataFrame
 def coverage_change(spark: SparkSession, folder: str, loaded_before: str = "2026-02-15 00:00:00+00:00",
                     new_roll: str = "roll_cd25.tsv") -> DataFrame:
     """Homes that joined or left the homes without voters with the address files loaded from a date on and a new roll."""
-    before = LinkageJob(deliveries.EarlierTables(spark, folder, loaded_before, new_roll), Store.fresh(spark, "before"), name="before")
-    after = _job(spark, folder, earlier=before, name="after")
+    before = LinkageJob(deliveries.EarlierTables(spark, folder, loaded_before, new_roll), Store.fresh(spark, "before"))
+    after = _job(spark, folder, earlier=before)
     return deliveries.coverage_change(before, after)
 
 

@@ -82,8 +82,8 @@ class LinkageJob:
     """All stages of one linkage run over one delivery of input tables.
 
     ``service`` answers address lookups (by default from the delivered table of responses).
-    A run that was stopped can start again with the same ``store`` and ``name``: answers that it
-    had received count. With ``earlier``, a run uses and extends that run's lookup caches.
+    A run that was stopped can start again with the same ``store``: answers that it had received
+    count. With ``earlier``, a run uses and extends that run's lookup caches.
     """
 
     def __init__(
@@ -97,7 +97,6 @@ class LinkageJob:
         materialize: bool = True,
         service: Service | None = None,
         earlier: LinkageJob | None = None,
-        name: str = "run",
     ):
         self.tables = tables
         self.store = store
@@ -108,7 +107,7 @@ class LinkageJob:
         self.materialize = materialize
         self.service = service
         self.earlier = earlier
-        self.name = name
+        self.name = store.root.rpartition("/")[2]
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         return self.store.write(df, name) if self.materialize else df

@@ -50,8 +50,8 @@ def test_outlines_merge_partial_hulls(spark):
 
 def test_coverage_change(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
-    before = LinkageJob(EarlierTables(spark, folder, "2026-02-15 00:00:00+00:00", "roll_cd25.tsv"), Store.fresh(spark, "before"), name="before")
-    after = LinkageJob(Tables(spark, folder), Store.fresh(spark, "after"), earlier=before, name="after")
+    before = LinkageJob(EarlierTables(spark, folder, "2026-02-15 00:00:00+00:00", "roll_cd25.tsv"), Store.fresh(spark, "before"))
+    after = LinkageJob(Tables(spark, folder), Store.fresh(spark, "after"), earlier=before)
     rows = coverage_change(before, after).collect()
     old, new = ({r.oa_street_address: r.cntyvtd for r in job.run().collect()} for job in (before, after))
     removed, added = ({r.oa_street_address: r.cntyvtd for r in rows if r.change == c} for c in ("removed", "added"))

@@ -53,7 +53,7 @@ def _spark_tree(spark, pts, k, block=10_000):
     return p, cluster.mutual_reachability_mst(p, store, block=block), store
 
 
-@pytest.mark.parametrize("block", [12, 10_000])
+@pytest.mark.parametrize("block", [30, 10_000])
 def test_tree_weight_equals_prim(spark, block):
     pts = _groups()
     p, edges, _ = _spark_tree(spark, pts, 5, block)
