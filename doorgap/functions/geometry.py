@@ -111,7 +111,7 @@ def to_geojson_feature(geom: Column | str, properties: Column) -> Column:
     """A GeoJSON Feature as text with the given properties struct."""
     return F.concat(
         F.lit('{"type":"Feature","properties":'),
-        F.to_json(properties),
+        F.to_json(properties, {"ignoreNullFields": "false"}),
         F.lit(',"geometry":'),
         to_geojson_geometry(geom),
         F.lit("}"),

@@ -660,6 +660,16 @@ def cluster_outlines(spark: SparkSession, folder: str, k: int = 10, min_cluster_
     return sizes.join(shapes, "label").select("first_home", "n_homes", "outline")
 
 
+def precinct_coverage_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of homes without voters in each precinct, with the precinct's outline as GeoJSON."""
+    return reports.precinct_coverage_map(_job(spark, folder))
+
+
+def map_tiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Markers of homes without voters for every zoom level of the web map."""
+    return reports.map_tiles(_job(spark, folder))
+
+
 def canvass_turfs(spark: SparkSession, folder: str, most: int = 50) -> DataFrame:
     """Each precinct's homes without voters in compact walking areas of at most ``most`` homes, one per canvass team."""
     job = _job(spark, folder)

@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from doorgap.functions.geometry import project_geometry, to_geojson_feature
 from doorgap.operators import raster, spatial
 from doorgap.plans.linkage import LinkageJob, assign_precinct
+from doorgap.sources.exports import write_lines
 
 
 def count_voter_addresses(job: LinkageJob) -> DataFrame:
@@ -47,6 +49,56 @@ def unmatched_homes_by_precinct(job: LinkageJob) -> DataFrame:
     return job.run().groupBy("cntyvtd").agg(F.count(F.lit(1)).alias("n_homes"))
 
 
+def precinct_coverage_map(job: LinkageJob) -> DataFrame:
+    """Per precinct: clipped addresses, homes without voters, their share, and all of it as a GeoJSON feature.
+
+    Precincts without addresses are listed too, with a null share. The features are also written as text, one a line.
+    """
+    precincts = job.tables.precincts()
+    points = spatial.project_points(job.clipped, "oa_lon", "oa_lat", "x", "y")
+    addresses = assign_precinct(points, precincts, "x", "y").groupBy("cntyvtd").agg(F.count(F.lit(1)).alias("n_addresses"))
+    counted = (
+        precincts.select("cntyvtd", "geom")
+        .join(addresses, "cntyvtd", "left").join(unmatched_homes_by_precinct(job), "cntyvtd", "left")
+        .fillna(0, ["n_addresses", "n_homes"])
+        .withColumn("share", F.when(F.col("n_addresses") > 0, F.col("n_homes") / F.col("n_addresses")))
+    )
+    properties = F.struct("cntyvtd", "n_addresses", "n_homes", "share")
+    feature = to_geojson_feature(project_geometry("geom", 3081, 4326), properties)
+    return write_lines(counted.select("cntyvtd", "n_addresses", "n_homes", "share", feature.alias("feature")), job.store, "coverage_map", "feature")
+
+
+def map_tiles(job: LinkageJob, first: int = 7, last: int = 16) -> DataFrame:
+    """Markers of homes without voters for each zoom level of a web map: one per cell, 8 by 8 cells a tile.
+
+    The markers are also written as GeoJSON features in a folder per tile, so that a map reads one tile alone.
+    """
+    lat = F.radians("oa_lat")
+    cells = F.pow(F.lit(2.0), F.col("zoom") + 3)
+    north = 1 - F.ln(F.tan(lat) + 1 / F.cos(lat)) / F.pi()
+    markers = job.store.write(
+        job.run().select("oa_lon", "oa_lat", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("zoom"))
+        .groupBy(
+            "zoom", F.floor(cells * (F.col("oa_lon") + 180) / 360).cast("int").alias("cell_x"),
+            F.floor(cells * north / 2).cast("int").alias("cell_y"),
+        )
+        .agg(F.count(F.lit(1)).alias("n_homes"), F.avg("oa_lon").alias("lon"), F.avg("oa_lat").alias("lat"))
+        .select(
+            "zoom", "cell_x", "cell_y", F.expr("cell_x div 8").cast("int").alias("tile_x"),
+            F.expr("cell_y div 8").cast("int").alias("tile_y"), "n_homes", "lon", "lat",
+        ),
+        "map_markers",
+    )
+    marker = F.struct(
+        F.lit("Feature").alias("type"), F.struct("n_homes").alias("properties"),
+        F.struct(F.lit("Point").alias("type"), F.array("lon", "lat").alias("coordinates")).alias("geometry"),
+    )
+    tiles = markers.select("zoom", "tile_x", "tile_y", F.to_json(marker).alias("feature"))
+    by_tile = ["zoom", "tile_x", "tile_y"]
+    tiles.repartition(*by_tile).write.partitionBy(*by_tile).mode("overwrite").text(job.store.path("map_tiles"))
+    return markers
+
+
 def coverage_by_zip(job: LinkageJob) -> DataFrame:
     """Per postcode: clipped, exact-matched, fuzzy-matched and final addresses, and the final share."""
     clipped = job.clipped.select("oa_street_address", "oa_postcode")

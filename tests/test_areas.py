@@ -1,9 +1,12 @@
 """Walking areas and outlines on small made-up points, and the comparison of two deliveries."""
 
+import json
+import math
 import random
+from collections import Counter
 
 from doorgap.operators import areas
-from doorgap.plans import jobs
+from doorgap.plans import jobs, reports
 from doorgap.plans.deliveries import EarlierTables, coverage_change
 from doorgap.plans.linkage import LinkageJob
 from doorgap.sources.store import Store
@@ -66,3 +69,31 @@ def test_coverage_change(spark, data_dir):
     # and its results equal a run of its own
     alone = jobs.homes_without_voters(spark, folder).select("oa_street_address", "cntyvtd").collect()
     assert {r.oa_street_address: r.cntyvtd for r in alone} == new
+
+
+def test_maps(spark, data_dir):
+    tables = Tables(spark, f"{data_dir}/sf0.001")
+    job = LinkageJob(tables, Store.fresh(spark, "test-maps"))
+    homes = job.run().select("cntyvtd", "oa_lon", "oa_lat").collect()
+    rows = reports.precinct_coverage_map(job).collect()
+    assert len(rows) == tables.precincts().count() and sum(r.n_homes for r in rows) == len(homes)
+    for r in rows:
+        assert r.n_homes == sum(h.cntyvtd == r.cntyvtd for h in homes) <= r.n_addresses
+        assert r.share == (r.n_homes / r.n_addresses if r.n_addresses else None)
+        feature = json.loads(r.feature)
+        assert feature["properties"] == {"cntyvtd": r.cntyvtd, "n_addresses": r.n_addresses, "n_homes": r.n_homes, "share": r.share}
+        x, y = feature["geometry"]["coordinates"][0][0] if feature["geometry"]["type"] == "Polygon" else (-98, 30)
+        assert -107 < x < -93 and 25 < y < 37
+
+    want = Counter()
+    for h in homes:
+        for zoom in range(7, 17):
+            cells, lat = 2 ** (zoom + 3), math.radians(h.oa_lat)
+            x = math.floor(cells * (h.oa_lon + 180) / 360)
+            y = math.floor(cells * (1 - math.log(math.tan(lat) + 1 / math.cos(lat)) / math.pi) / 2)
+            want[zoom, x, y, x // 8, y // 8] += 1
+    markers = reports.map_tiles(job).collect()
+    assert {tuple(m)[:5]: m.n_homes for m in markers} == want
+    one = next(m for m in markers if m.zoom == 7)
+    tile = spark.read.text(job.store.path(f"map_tiles/zoom=7/tile_x={one.tile_x}/tile_y={one.tile_y}")).collect()
+    assert len(tile) == sum((m.zoom, m.tile_x, m.tile_y) == (7, one.tile_x, one.tile_y) for m in markers)
