@@ -213,8 +213,8 @@ def fit_quality(docs: DataFrame) -> np.ndarray:
     poor, _ = label_model(patterns, counts)
     aim = TRAINING_DOCUMENTS - 5 * TRAINING_DOCUMENTS**0.5  # so that the limit only meets rows with equal hashes
     share = min(1.0, aim / counts.sum())
-    drawn = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) < int(share * (1 << 40))).limit(TRAINING_DOCUMENTS)
-    examples = drawn.select("text").mapInArrow(_examples, "pattern int, places binary, shares binary").collect()
+    drawn = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) < int(share * (1 << 40)))
+    examples = drawn.select("text").mapInArrow(_examples, "pattern int, places binary, shares binary").limit(TRAINING_DOCUMENTS).collect()
     if not examples:
         return np.zeros(WEIGHTS)
     known = dict(zip(patterns.tolist(), poor, strict=True))
