@@ -1,6 +1,7 @@
 """Single-operator cases on small rows built here, including odd ones."""
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -157,6 +158,41 @@ def test_kth_nearest_matches_brute_force(spark):
     assert all(v is None for _, v in one(spatial.kth_nearest_distance(few, "k", "x", "y", few, "x", "y", k=10)))
 
 
+def test_best_of_many_is_found_with_few_comparisons(monkeypatch):
+    rng = random.Random(5)
+    words = ["OAK", "CEDAR", "ELM", "MILL", "N", "RIDGE", "ST", "AVE", "É", "COUNTY ROAD 18"]
+
+    def street(most):
+        return " ".join(["12", *rng.choices(words, k=rng.randint(0, most)), "78701"])
+
+    groups = [([street(5) for _ in range(60)], [street(5) for _ in range(80)]), ([street(40), ""], [street(40), "", street(3)])]
+    expected = []
+    for texts, candidates in groups:
+        for t in texts:
+            rank, best = max((fuzzy.ratio_py(c, t), c) for c in candidates)
+            expected.append((best, rank) if rank >= 0.6 else (None, None))
+    compared = []
+
+    class Counted(fuzzy.SequenceMatcher):
+        def ratio(self):
+            compared.append(1)
+            return super().ratio()
+
+    monkeypatch.setattr(fuzzy, "SequenceMatcher", Counted)
+    assert fuzzy._best_in_groups(groups, 0.6) == expected
+    assert len(compared) < 5 * len(expected)  # of 4806 pairs
+
+
+def test_long_blocks_are_compared_in_lists(spark):
+    from doorgap.operators.linkage import LIST_TEXTS, fuzzy_best_match
+
+    n = 3 * LIST_TEXTS
+    voters = spark.range(n).selectExpr("'5' vf_street_no", "'78701' vf_zip5", "concat('5 OAK ', id, ' 78701') vf_street_address")
+    homes = spark.range(n).selectExpr("'5' oa_number", "'78701' oa_postcode", "concat('5 OAK ', id, ' 78701') oa_street_address")
+    best = fuzzy_best_match(voters, homes)
+    assert best.count() == best.where("fuzzy_match = vf_street_address and fuzzy_score = 1").count() == n
+
+
 def test_fuzzy_ratio_direction_and_ties(spark):
     assert fuzzy.ratio_py("TIDE", "DIET") == 0.25 and fuzzy.ratio_py("DIET", "TIDE") == 0.5
     df = spark.createDataFrame([("TIDE", "DIET")], "a string, b string")
