@@ -59,3 +59,10 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
 @pytest.mark.parametrize("name", ["nearest_voter_distance", "heat_map", "coverage_by_zip"])
 def test_reports_have_no_nested_loops(spark, data_dir, name):
     _assert_clean(plan_of(getattr(jobs, name)(spark, f"{data_dir}/sf0.001")))
+
+
+def test_funnel_counts_join_nothing(job):
+    """Each count reads a written stage; one plan of all stages at once would outgrow Spark's driver."""
+    job.run()
+    plan = plan_of(job.funnel_counts())
+    assert "Join" not in plan
