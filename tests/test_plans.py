@@ -6,6 +6,7 @@ import io
 
 import pytest
 
+from doorgap.operators import linkage
 from doorgap.plans import jobs
 from doorgap.plans.linkage import LinkageJob
 from doorgap.sources.store import Store
@@ -66,3 +67,12 @@ def test_funnel_counts_join_nothing(job):
     job.run()
     plan = plan_of(job.funnel_counts())
     assert "Join" not in plan
+
+
+@pytest.mark.parametrize("link", [linkage.exact_match, linkage.unmatched_addresses,
+                                  lambda a, v: linkage.unmatched_voters(v, a)])
+def test_tables_that_grow_are_not_broadcast(spark, link):
+    """However small a table looks when packed, its keys stay off Spark's driver."""
+    addresses = spark.range(9).selectExpr("concat(id, ' oak st 78701') oa_street_address", "1D oa_lon", "2D oa_lat")
+    voters = spark.range(9).selectExpr("'7' vf_vanid", "'a.tsv' vf_roll_file", "concat(id, ' OAK ST 78701') vf_street_address")
+    assert "Broadcast" not in plan_of(link(addresses, voters))
