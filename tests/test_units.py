@@ -67,6 +67,18 @@ def test_suffix_rule_literal(spark):
     assert kept == ["2", "4", "5", "6"]
 
 
+def test_suffix_rule_compares_neighbours_only(spark):
+    rows = [("1", "1", "ELM ST", "7"), ("2", "1", "ELM ST", "7"), ("3", "1", "HELM ST", "7"), ("4", "1", "OAK ST", "7"),
+            ("5", None, "ELM ST", "7"), ("6", None, "HELM ST", "7"), ("7", "1", None, "7"), ("8", "1", "Ñ ST", "7"),
+            ("9", "1", "AÑ ST", "7")]
+    df = spark.createDataFrame(rows, "hash string, number string, street string, postcode string")
+    kept = clean.drop_suffix_duplicates(df)
+    # equal streets fall together; an unknown number or street equals no other
+    assert sorted(r[0] for r in kept.collect()) == ["3", "4", "5", "6", "7", "9"]
+    # no street is cut to the lengths of the others, which took a row for each length
+    assert "Join" not in kept._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_projection_examples(spark):
     df = spark.createDataFrame([(-100.0, 31 + 10 / 60), (-97.75, 30.25)], "lon double, lat double")
     x, y = projection.forward(F.col("lon"), F.col("lat"))
