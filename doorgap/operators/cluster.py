@@ -49,6 +49,16 @@ def resolve_roots(parent: DataFrame, store: Store, name: str) -> DataFrame:
         cur = nxt
 
 
+def mixed_neighbourhoods(cells: DataFrame) -> DataFrame:
+    """Cells (cx, cy) with more than one component in the 3 x 3 block around them.
+
+    ``cells`` has the least and greatest component of each cell, ``lo`` and ``hi``. Only cells are
+    copied to their neighbours, which are far fewer than points where these are dense.
+    """
+    around = cells.select("lo", "hi", F.explode(neighbours(F.col("cx"), F.col("cy"))).alias("n"))
+    return around.groupBy("n.cx", "n.cy").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).where("lo != hi").select("cx", "cy")
+
+
 def mutual_reachability_mst(points: DataFrame, store: Store, id_col: str = "id", x: str = "x", y: str = "y",
                             core: str = "core", growth: float = 4.0, block: int = BLOCK_POINTS) -> DataFrame:
     """Edges (u, v, w) of a minimum spanning tree under mutual reachability.
@@ -101,16 +111,7 @@ def mutual_reachability_mst(points: DataFrame, store: Store, id_col: str = "id",
                 "cy", F.floor(F.col("y") / s)
             )
             cells = Q.groupBy("cx", "cy").agg(F.min("comp").alias("lo"), F.max("comp").alias("hi"))
-            probe = Q.select("id", "comp", F.explode(neighbours(F.col("cx"), F.col("cy"))).alias("n")).select(
-                "id", "comp", F.col("n.cx").alias("cx"), F.col("n.cy").alias("cy")
-            )
-            border = (
-                probe.join(cells, ["cx", "cy"])
-                .filter((F.col("lo") != F.col("comp")) | (F.col("hi") != F.col("comp")))
-                .select("id")
-                .distinct()
-            )
-            B = Q.join(border, "id", "left_semi")
+            B = Q.join(mixed_neighbourhoods(cells), ["cx", "cy"], "left_semi")
             left = B.join(unresolved, "comp", "left_semi").select(
                 F.col("id").alias("u"), F.col("comp").alias("cu"), F.col("x").alias("ux"), F.col("y").alias("uy"),
                 F.col("core").alias("ku"), F.explode(neighbours(F.col("cx"), F.col("cy"))).alias("n"),

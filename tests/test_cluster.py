@@ -65,6 +65,12 @@ def test_tree_weight_equals_prim(spark, block):
     assert sum(r.w for r in rows) == pytest.approx(total)
 
 
+def test_borders_are_found_by_cells(spark):
+    cells = spark.createDataFrame([(0, 0, 1, 1), (1, 1, 1, 1), (2, 2, 1, 2), (9, 9, 3, 3)], "cx long, cy long, lo long, hi long")
+    mixed = {tuple(r) for r in cluster.mixed_neighbourhoods(cells).collect()}
+    assert mixed == {(x, y) for x in (1, 2, 3) for y in (1, 2, 3)}
+
+
 def test_labels_three_groups(spark):
     pts = _groups()[:45]
     p, edges, store = _spark_tree(spark, pts, 10)
