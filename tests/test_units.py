@@ -195,6 +195,25 @@ def test_best_of_many_is_found_with_few_comparisons(monkeypatch):
     assert len(compared) < 5 * len(expected)  # of 4806 pairs
 
 
+def test_ratios_of_many_pairs_equal_difflib():
+    rng = random.Random(8)
+    for most, letters in ((6, "AB"), (30, "ABCDE 12"), (12, "É\U0001f600AÑ\0\1"), (300, "ABC")):
+        a, b = (["".join(rng.choices(letters, k=rng.randint(0, most))) for _ in range(200)] for _ in range(2))
+        assert fuzzy.ratios(a, b).tolist() == [fuzzy.ratio_py(x, y) for x, y in zip(a, b)]
+
+
+def test_few_pairs_of_a_dense_block_are_compared(monkeypatch):
+    rng = random.Random(9)
+    names = ["".join(rng.choices("AEIOUBCDLMNRST", k=rng.randint(4, 9))) for _ in range(40)]
+    candidates = sorted({f"12 {rng.choice(names)} {rng.choice(names)} {rng.choice(['ST', 'DR'])} 78701" for _ in range(200)})
+    texts = [f"12 {rng.choice(names)} {rng.choice(['ST', 'AVE'])} 78701" for _ in range(100)]
+    expected = [max((fuzzy.ratio_py(c, t), c) for c in candidates) for t in texts]
+    compared, plain = [], fuzzy.ratios
+    monkeypatch.setattr(fuzzy, "ratios", lambda a, b: compared.extend(a) or plain(a, b))
+    assert fuzzy._best_in_groups([(texts, candidates)], 0.0) == [(c, rank) for rank, c in expected]
+    assert len(compared) < 8 * len(texts)  # of 200 pairs each
+
+
 def test_long_blocks_are_compared_in_lists(spark):
     from doorgap.operators.linkage import LIST_TEXTS, fuzzy_best_match
 
