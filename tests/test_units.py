@@ -190,7 +190,9 @@ def test_best_of_many_is_found_with_few_comparisons(monkeypatch):
             compared.append(1)
             return super().ratio()
 
+    together = fuzzy.ratios
     monkeypatch.setattr(fuzzy, "SequenceMatcher", Counted)
+    monkeypatch.setattr(fuzzy, "ratios", lambda a, b: compared.extend(a) or together(a, b))
     assert fuzzy._best_in_groups(groups, 0.6) == expected
     assert len(compared) < 5 * len(expected)  # of 4806 pairs
 
